@@ -25,7 +25,7 @@ from ..sinks.files import write_bed, write_matrix, write_table
 from ..sources import level_files as L
 from . import inputs
 from .sites import count_levels, rate_levels
-from .store import distinct_names, materialize
+from ..store import distinct_names, materialize
 
 THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -236,13 +236,22 @@ def matrix_from_level_files(spark: SparkSession, base: str) -> DataFrame:
     return _grid_cells(m)
 
 
-def site_matrix(spark: SparkSession, base: str, mode: str = "rate") -> RegionMatrix:
-    """The grid of all region keys x samples with at least one level, from raw lines."""
+def site_levels(spark: SparkSession, base: str, mode: str = "rate") -> DataFrame:
+    """Region levels from raw lines, written once to the shared folder."""
     levels = rate_levels(spark, base) if mode == "rate" else count_levels(spark, base)
-    levels = materialize(spark, levels, f"levels_{mode}")
+    return materialize(spark, levels, f"levels_{mode}")
+
+
+def grid_of(spark: SparkSession, base: str, levels: DataFrame) -> RegionMatrix:
+    """The grid of all region keys x samples that have at least one level."""
     return RegionMatrix.from_levels(levels, inputs.keys(spark, base), distinct_names(levels))
 
 
+def site_matrix(spark: SparkSession, base: str, mode: str = "rate") -> RegionMatrix:
+    """The grid of all region keys x samples with at least one level, from raw lines."""
+    return grid_of(spark, base, site_levels(spark, base, mode))
+
+
 def methylation_cells_rate(spark: SparkSession, base: str) -> DataFrame:
     """Dense grid of rate-mode levels, all chromosomes; wide TSV written."""
     m = site_matrix(spark, base, "rate")

@@ -198,3 +198,46 @@ def region_coverage_qc(spark: SparkSession, base: str, target: str = "placenta")
     return inputs.keys(spark, base).join(agg, list(KEY), "left").select(
         *KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+def upsert_levels(stored: DataFrame, batch_levels: DataFrame, batch_samples: DataFrame) -> DataFrame:
+    """Replace every stored row of the batch's samples by the batch's rows.
+
+    Rows of samples in ``batch_samples`` are removed even where the new file
+    reaches fewer regions; applying the same batch twice gives the same table.
+    """
+    from ..sources.tables import broadcast_if_small
+
+    names = broadcast_if_small(batch_samples.select("sample_name").distinct())
+    return stored.join(names, "sample_name", "left_anti").unionByName(batch_levels)
+
+
+def resubmission_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """A stored level table kept current as sheet rows are applied in submission order.
+
+    Rows are applied in ``(submitted_at, bedgraph_file_path)`` order.  Rows are
+    grouped into generations (a name's first row, its second row, ...); the
+    names within a generation are distinct, so applying a whole generation at
+    once equals applying its rows one by one, and the number of merges is the
+    largest number of submissions of one name.
+    """
+    from pyspark.sql import Window
+
+    rows = resolve_sheet(inputs.sheet(spark, base)).select("sample_name", "bedgraph_file_path", "submitted_at")
+    w = Window.partitionBy("sample_name").orderBy(F.col("submitted_at").asc_nulls_first(), F.col("bedgraph_file_path").asc())
+    rows = rows.withColumn("generation", F.row_number().over(w))
+    generations = [r[0] for r in rows.select("generation").distinct().orderBy("generation").collect()]
+    schema = "sample_name string, chrom string, region_start long, region_end long, level double, bedgraph_file_path string"
+    root = scratch_path(spark, "resubmission_upsert")
+    stored_path = f"{root}/v0"
+    spark.createDataFrame([], schema).write.parquet(stored_path)
+    lines = inputs.bedgraph_lines(spark, base)
+    keys = inputs.keys(spark, base)
+    for g in generations:
+        batch = rows.filter(F.col("generation") == g).select("sample_name", "bedgraph_file_path")
+        new = region_levels(B.rate_sites(B.sample_lines(lines, batch)), keys, "rate")
+        new = new.join(batch, "sample_name").select("sample_name", *KEY, "level", "bedgraph_file_path")
+        merged = upsert_levels(spark.read.parquet(stored_path), new, batch)
+        stored_path = f"{root}/v{g}"
+        merged.write.parquet(stored_path)
+    return spark.read.parquet(stored_path)

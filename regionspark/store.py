@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from .session import scratch_path
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
