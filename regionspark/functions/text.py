@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, as stripped from lines and fields.
-EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from the edges of lines and fields: space, tab, CR, LF, FF, VT.
+EDGE_SPACE_CHARS = " \t\r\n\f\u000b"
 
 # Prefixes of bedGraph header lines (after trimming), besides the empty line.
 HEADER_PREFIXES = ("track", "browser", "#")
@@ -26,7 +26,7 @@ DIGITS_PATTERN = r"^[0-9]+$"
 
 
 def trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_SPACE_CHARS))
 
 
 def is_header(line: Column) -> Column:
@@ -43,6 +43,18 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.split(line, "\t"), lambda x: trimmed(x))
 
 
+def computed_once(df, **columns):
+    """Add columns that later filters and projections read without recomputing them.
+
+    The values are produced by a generator over a one-element array; Catalyst
+    never pushes a filter below a generator or inlines generator output, so a
+    costly parse runs once per row, after any repartitioning, instead of once
+    per reference inside pushed-down filters.
+    """
+    names = list(columns)
+    return df.select("*", F.inline(F.array(F.struct(*[columns[n].alias(n) for n in names]))))
+
+
 def field(fields: Column, i: int) -> Column:
     """The i-th (0-based) field, or NULL when the line is shorter."""
     return F.get(fields, F.lit(i))

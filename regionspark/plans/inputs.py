@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.bedgraph import sample_lines
 from ..sources.regions import region_keys, valid_regions
 from ..sources.sheet import current_samples
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def sheet(spark: SparkSession, base: str) -> DataFrame:
@@ -20,7 +20,7 @@ def current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bedgraph_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "bedgraph_lines")
+    return spread(read_table(spark, base, "bedgraph_lines"))
 
 
 def current_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +46,7 @@ def manifest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def level_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "level_lines")
+    return spread(read_table(spark, base, "level_lines"))
 
 
 def tissue_matrix(spark: SparkSession, base: str) -> DataFrame:

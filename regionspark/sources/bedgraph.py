@@ -29,7 +29,7 @@ def sample_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _fields(df: DataFrame) -> DataFrame:
-    return df.withColumn("_f", T.split_fields(F.col("line"))).withColumn("_header", T.is_header(F.col("line")))
+    return T.computed_once(df, _f=T.split_fields(F.col("line")), _header=T.is_header(F.col("line")))
 
 
 def classify_rate_lines(lines: DataFrame) -> DataFrame:
@@ -50,13 +50,13 @@ def classify_rate_lines(lines: DataFrame) -> DataFrame:
         .when(site_end < site_start, F.lit("end_before_start"))
         .when(~T.is_value(value), F.lit("bad_value"))
     )
-    return df.select(
-        "*",
-        T.field(f, 0).alias("chrom"),
-        site_start.alias("site_start"),
-        site_end.alias("site_end"),
-        T.to_value(value).alias("rate"),
-        reason.cast("string").alias("reason"),
+    return T.computed_once(
+        df,
+        chrom=T.field(f, 0),
+        site_start=site_start,
+        site_end=site_end,
+        rate=T.to_value(value),
+        reason=reason.cast("string"),
     )
 
 
@@ -89,23 +89,24 @@ def count_sites(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     site_start, site_end = T.to_coordinate(T.field(f, 1)), T.to_coordinate(T.field(f, 2))
     meth, unmeth = T.field(f, 4), T.field(f, 5)
+    parsed = T.computed_once(
+        df,
+        chrom=T.field(f, 0),
+        site_start=site_start,
+        site_end=site_end,
+        meth_count=T.to_value(meth),
+        unmeth_count=T.to_value(unmeth),
+        _ok=(F.size(f) >= 6) & T.is_value(meth) & T.is_value(unmeth),
+    )
     keep = (
         ~F.col("_header")
-        & (F.size(f) >= 6)
-        & site_start.isNotNull()
-        & site_end.isNotNull()
-        & (site_end >= site_start)
-        & T.is_value(meth)
-        & T.is_value(unmeth)
+        & F.col("_ok")
+        & F.col("site_start").isNotNull()
+        & F.col("site_end").isNotNull()
+        & (F.col("site_end") >= F.col("site_start"))
     )
-    return df.filter(keep).select(
-        "sample_name",
-        "line_no",
-        T.field(f, 0).alias("chrom"),
-        site_start.alias("site_start"),
-        site_end.alias("site_end"),
-        T.to_value(meth).alias("meth_count"),
-        T.to_value(unmeth).alias("unmeth_count"),
+    return parsed.filter(keep).select(
+        "sample_name", "line_no", "chrom", "site_start", "site_end", "meth_count", "unmeth_count"
     )
 
 
@@ -117,15 +118,27 @@ def interval_lines(lines: DataFrame) -> DataFrame:
     """
     df = _fields(lines)
     f = F.col("_f")
-    site_start, site_end = T.to_coordinate(T.field(f, 1)), T.to_coordinate(T.field(f, 2))
-    keep = ~F.col("_header") & (F.size(f) >= 3) & site_start.isNotNull() & site_end.isNotNull() & (site_end >= site_start)
-    return df.filter(keep).select(
+    parsed = T.computed_once(
+        df,
+        chrom=T.field(f, 0),
+        site_start=T.to_coordinate(T.field(f, 1)),
+        site_end=T.to_coordinate(T.field(f, 2)),
+        _n=F.size(f),
+    )
+    keep = (
+        ~F.col("_header")
+        & (F.col("_n") >= 3)
+        & F.col("site_start").isNotNull()
+        & F.col("site_end").isNotNull()
+        & (F.col("site_end") >= F.col("site_start"))
+    )
+    return parsed.filter(keep).select(
         "sample_name",
         "line_no",
-        T.field(f, 0).alias("chrom"),
-        site_start.alias("site_start"),
-        site_end.alias("site_end"),
-        F.array_join(F.slice(f, 4, F.greatest(F.size(f) - 3, F.lit(0))), "\t").alias("value_fields"),
+        "chrom",
+        "site_start",
+        "site_end",
+        F.array_join(F.slice(F.col("_f"), 4, F.greatest(F.col("_n") - 3, F.lit(0))), "\t").alias("value_fields"),
     )
 
 

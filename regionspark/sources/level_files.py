@@ -16,19 +16,19 @@ def parse_levels(lines: DataFrame) -> DataFrame:
     A line needs 4 fields, decimal-digit coordinates and a 4th field that is a
     number or a missing token (NULL level).  Keys are not checked here.
     """
-    f = T.split_fields(F.col("line"))
-    df = lines.withColumn("_f", f).withColumn("_header", T.is_header(F.col("line")))
+    df = T.computed_once(lines, _f=T.split_fields(F.col("line")), _header=T.is_header(F.col("line")))
     f = F.col("_f")
-    start, end, value = T.to_coordinate(T.field(f, 1)), T.to_coordinate(T.field(f, 2)), T.field(f, 3)
-    keep = ~F.col("_header") & (F.size(f) >= 4) & start.isNotNull() & end.isNotNull() & T.is_value(value)
-    return df.filter(keep).select(
-        "sample_name",
-        "line_no",
-        T.field(f, 0).alias("chrom"),
-        start.alias("region_start"),
-        end.alias("region_end"),
-        T.to_value(value).alias("level"),
+    value = T.field(f, 3)
+    parsed = T.computed_once(
+        df,
+        chrom=T.field(f, 0),
+        region_start=T.to_coordinate(T.field(f, 1)),
+        region_end=T.to_coordinate(T.field(f, 2)),
+        level=T.to_value(value),
+        _ok=(F.size(f) >= 4) & T.is_value(value),
     )
+    keep = ~F.col("_header") & F.col("_ok") & F.col("region_start").isNotNull() & F.col("region_end").isNotNull()
+    return parsed.filter(keep).select("sample_name", "line_no", "chrom", "region_start", "region_end", "level")
 
 
 def read_level_files(manifest: DataFrame, lines: DataFrame) -> DataFrame:
