@@ -126,6 +126,12 @@ class RegionMatrix:
         return self.rows.select(*KEY)
 
     # ---- row-local transformations --------------------------------------
+    def materialized(self, label: str = "region-matrix") -> "RegionMatrix":
+        """The same matrix with its rows written to the shared folder once and read back."""
+        from ..store import materialize
+
+        return self.with_rows(materialize(self.spark, self.rows, label))
+
     def with_rows(self, rows: DataFrame) -> "RegionMatrix":
         return RegionMatrix(rows, self.samples, self.labels)
 

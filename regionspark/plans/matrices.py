@@ -194,7 +194,7 @@ def heatmap_cell_colors(spark: SparkSession, base: str) -> DataFrame:
 def level_file_matrix(spark: SparkSession, base: str) -> RegionMatrix:
     levels = materialize(spark, L.read_level_files(inputs.manifest(spark, base), inputs.level_lines(spark, base)), "level_files")
     samples = distinct_names(levels)
-    return RegionMatrix.from_levels(levels, inputs.keys(spark, base), samples)
+    return RegionMatrix.from_levels(levels, inputs.keys(spark, base), samples).materialized("level-file-matrix")
 
 
 def read_level_files(spark: SparkSession, base: str) -> DataFrame:
@@ -244,7 +244,7 @@ def site_levels(spark: SparkSession, base: str, mode: str = "rate") -> DataFrame
 
 def grid_of(spark: SparkSession, base: str, levels: DataFrame) -> RegionMatrix:
     """The grid of all region keys x samples that have at least one level."""
-    return RegionMatrix.from_levels(levels, inputs.keys(spark, base), distinct_names(levels))
+    return RegionMatrix.from_levels(levels, inputs.keys(spark, base), distinct_names(levels)).materialized("site-matrix")
 
 
 def site_matrix(spark: SparkSession, base: str, mode: str = "rate") -> RegionMatrix:
