@@ -182,6 +182,24 @@ def array_mean(values: Column) -> Column:
     return F.when(F.size(v) > 0, total / F.size(v))
 
 
+def array_spread(values: Column) -> Column:
+    """``struct(n_values, min, max, mean, stddev)`` of the non-null elements.
+
+    ``stddev`` is the sample standard deviation (NULL below two values).
+    """
+    v = non_null(values)
+    n = F.size(v)
+    mean = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x) / n
+    ss = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.struct(
+        n.cast("long").alias("n_values"),
+        F.array_min(v).alias("min_level"),
+        F.array_max(v).alias("max_level"),
+        F.when(n > 0, mean).alias("mean_level"),
+        F.when(n > 1, F.sqrt(ss / (n - 1))).alias("sd_level"),
+    )
+
+
 def count_null(values: Column) -> Column:
     return F.size(F.filter(values, lambda x: x.isNull()))
 

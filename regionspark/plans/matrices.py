@@ -19,7 +19,7 @@ from ..operators.markers import (
 )
 from ..operators.markers import target_contrast as contrast
 from ..operators.markers import target_missingness as missingness
-from ..operators.matrix import LEVELS, RegionMatrix, array_mean, count_null
+from ..operators.matrix import LEVELS, RegionMatrix, array_mean, array_spread, count_null
 from ..session import scratch_path
 from ..sinks.files import write_bed, write_matrix, write_table
 from ..sources import level_files as L
@@ -189,6 +189,26 @@ def heatmap_cell_colors(spark: SparkSession, base: str) -> DataFrame:
     return cells.select(*KEY, "sample_name", F.col("level").isNull().alias("is_missing"), level_color(F.col("level")).alias("color"))
 
 
+def tissue_level_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Per region and tissue label of the existing matrix: how far the label's samples agree.
+
+    Counts samples and non-null levels, and gives min, max, mean and sample
+    standard deviation of the non-null levels; all chromosomes, one pass over
+    the region rows.
+    """
+    m = existing_matrix(spark, base)
+    labels = sorted(set(m.labels))
+    if not labels:
+        return spark.createDataFrame([], "chrom string, region_start long, region_end long, label string, n_samples long, n_values long, min_level double, max_level double, mean_level double, sd_level double")
+    per_label = []
+    for lab in labels:
+        idx = [i for i, l in enumerate(m.labels) if l == lab]
+        s = array_spread(m.values_at(idx))
+        per_label.append(F.struct(F.lit(lab).alias("label"), F.lit(len(idx)).cast("long").alias("n_samples"), s.alias("s")))
+    rows = m.rows.select(*KEY, F.inline(F.array(*per_label)))
+    return rows.select(*KEY, "label", "n_samples", "s.n_values", "s.min_level", "s.max_level", "s.mean_level", "s.sd_level")
+
+
 # ---- matrices built from level files and from raw sites ---------------------
 
 def level_file_matrix(spark: SparkSession, base: str) -> RegionMatrix:

@@ -241,3 +241,23 @@ def resubmission_upsert(spark: SparkSession, base: str) -> DataFrame:
         stored_path = f"{root}/v{g}"
         merged.write.parquet(stored_path)
     return spark.read.parquet(stored_path)
+
+
+def rate_scales(spark: SparkSession, base: str) -> DataFrame:
+    """Per current sample: ``percent`` when any rate exceeds 1, else ``fraction``."""
+    return sample_rate_scale(spark, base).select("sample_name", "scale")
+
+
+def rescaled_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Rate-mode levels on one 0-1 scale: samples whose rates are percentages are divided by 100.
+
+    The scale of each sample is detected from all of its parsed rates; a
+    sample with no non-null rate keeps its (all-null) levels as ``fraction``.
+    """
+    from ..sources.tables import broadcast_if_small
+
+    levels = rate_levels(spark, base)
+    scales = broadcast_if_small(rate_scales(spark, base))
+    joined = levels.join(scales, "sample_name", "left").withColumn("scale", F.coalesce(F.col("scale"), F.lit("fraction")))
+    level = F.when(F.col("scale") == "percent", F.col("level") / 100.0).otherwise(F.col("level"))
+    return joined.select("sample_name", *KEY, level.alias("level"), "scale")
