@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import KEY
 from ..errors import EmptyResultError, TargetLabelError
 from ..functions.labels import is_autosome
-from .matrix import LEVELS, RegionMatrix, array_mean, count_null
+from .matrix import RegionMatrix, array_mean, count_null
 
 DEFAULT_TARGET = "placenta"
 DEFAULT_MAX_MISSING = 0.1

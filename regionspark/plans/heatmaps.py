@@ -9,12 +9,11 @@ from ..operators.layout import Heatmap, heatmap, in_row_order, label_boundaries
 from ..operators.layout import label_groups as groups
 from ..operators.layout import order_samples
 from ..operators.layout import region_vectors as vectors_of
-from ..operators.cluster import average_linkage, leaf_order, region_distances as distances_of
+from ..operators.cluster import average_linkage, region_distances as distances_of
 from ..operators.markers import DEFAULT_TARGET, DEFAULT_THRESHOLD, prepare, select_markers
 from ..session import scratch_path
 from ..sinks.files import level_manifest, write_bed, write_matrix, write_overlaps, write_region_levels, write_table
 from ..store import materialize
-from . import inputs
 from .matrices import grid_of, prepared_matrix, site_levels
 from .sites import region_site_pairs
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions.labels import tissue_label
-from ..functions import text as T
 from ..operators.levels import region_levels, region_mean_rate
 from ..operators.overlap import overlap_join
 from ..session import scratch_path
 from ..sinks.files import level_manifest, write_overlaps, write_region_levels, write_table
 from ..sources import bedgraph as B
+from ..sources.overlap_files import parse_overlap_lines
 from ..sources.regions import read_regions as regions_with_counts
 from ..sources.sheet import read_sample_sheet as resolve_sheet
 from ..sources.sheet import sample_name_conflicts as name_conflicts
@@ -145,18 +145,8 @@ def levels_from_overlap_files(spark: SparkSession, base: str) -> DataFrame:
     """The level step run on its own over written overlap files, fields read by position."""
     out = scratch_path(spark, "levels_from_overlap_files")
     write_overlaps(region_site_pairs(spark, base), f"{out}/overlaps", value_parts=1)
-    files = spark.read.schema("value string, sample_name string").text(f"{out}/overlaps")
-    f = T.split_fields(F.col("value"))
-    df = files.withColumn("_f", f)
-    f = F.col("_f")
-    rate = T.field(f, 3)
-    parsed = df.filter((F.size(f) >= 7) & T.is_value(rate)).select(
-        "sample_name",
-        T.field(f, 4).alias("chrom"),
-        T.to_coordinate(T.field(f, 5)).alias("region_start"),
-        T.to_coordinate(T.field(f, 6)).alias("region_end"),
-        T.to_value(rate).alias("rate"),
-    ).filter(F.col("region_start").isNotNull() & F.col("region_end").isNotNull())
+    files = spark.read.schema("line string, sample_name string").text(f"{out}/overlaps")
+    parsed = parse_overlap_lines(files, "rate")
     levels = region_mean_rate(parsed)
     write_region_levels(levels, f"{out}/levels")
     return levels

@@ -89,3 +89,14 @@ def test_region_id_round_trip(spark):
     back = [tuple(r) for r in ids.select(c, s, e).collect()]
     assert back == rows
     assert ids.collect()[0][0] == "chr1-2390-3146"
+
+
+def test_overlap_file_layouts(spark):
+    from regionspark.sources.overlap_files import parse_overlap_lines
+
+    rate = lines(spark, ["chr1\t5\t7\t0.5\tchr1\t0\t100", "chr1\t5\t7\tNA\tchr1\t0\t100\textra", "chr1\t5\t7\tjunk\tchr1\t0\t100", "chr1\t5\t7\t0.5"])
+    got = sorted((r["region_end"], r["rate"]) for r in parse_overlap_lines(rate, "rate").collect() if r["rate"] is not None)
+    assert got == [(100, 0.5)] and parse_overlap_lines(rate, "rate").count() == 2
+    count = lines(spark, ["chr1\t5\t7\t.\t3\t1\tchr1\t0\t100", "chr1\t5\t7\t.\tNA\t1\tchr1\t0\t100", "chr1\t5\t7\t.\tx\t1\tchr1\t0\t100"])
+    rows = sorted((r["meth_count"] if r["meth_count"] is not None else -1, r["unmeth_count"]) for r in parse_overlap_lines(count, "count").collect())
+    assert rows == [(-1, 1.0), (3.0, 1.0)]
