@@ -52,8 +52,13 @@ def write_overlaps(overlaps: DataFrame, path: str, value_parts: int | None = Non
 
 
 def write_region_levels(levels: DataFrame, path: str) -> None:
-    """One headerless 4-column level file folder per sample, rows in key order."""
-    ordered = levels.repartition("sample_name").sortWithinPartitions("sample_name", *KEY)
+    """One headerless 4-column level file folder per sample, rows in key order.
+
+    Rows are range-partitioned on (sample, key), so a sample with many levels
+    is spread over several tasks; its part files, read in name order, are in
+    key order.
+    """
+    ordered = levels.repartitionByRange("sample_name", *KEY).sortWithinPartitions("sample_name", *KEY)
     _tsv(ordered.select("sample_name", *KEY, "level"), path, partition_by=["sample_name"], null_value="")
 
 
