@@ -14,8 +14,14 @@ from ..operators.markers import DEFAULT_TARGET, DEFAULT_THRESHOLD, prepare, sele
 from ..session import scratch_path
 from ..sinks.files import level_manifest, write_bed, write_matrix, write_overlaps, write_region_levels, write_table
 from ..store import materialize
-from .matrices import grid_of, prepared_matrix, site_levels
-from .sites import region_site_pairs
+from pyspark.sql import functions as F
+
+from ..operators.levels import region_mean_rate, region_pooled_rate
+from ..operators.overlap import overlap_join
+from ..sources.bedgraph import parsed_lines
+from ..sources.regions import read_regions
+from . import inputs
+from .matrices import grid_of, prepared_matrix
 
 
 def sample_row_order(spark: SparkSession, base: str) -> DataFrame:
@@ -81,12 +87,25 @@ def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: floa
              target: str = DEFAULT_TARGET) -> DataFrame:
     """The whole run from sheet, lines and regions to heatmap tiles, writing every stage's files.
 
+    Lines are parsed once and joined once to the distinct region keys (with
+    the number of rows listing each); that written pair table feeds both the
+    overlap files (one line per listed region row) and the region levels.
     Writes overlap files, per-sample level files and their manifest, the wide
     matrix, optionally the marker BED, and the layout tables.
     """
     out = scratch_path(spark, f"workflow-{mode}")
-    write_overlaps(region_site_pairs(spark, base), f"{out}/overlaps")
-    levels = site_levels(spark, base, mode)
+    regions = read_regions(inputs.regions(spark, base))
+    pairs = overlap_join(parsed_lines(inputs.current_lines(spark, base)), regions)
+    pairs = materialize(spark, pairs, "workflow-pairs")
+    listed = pairs.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n_listed").cast("int")))).drop("_copy")
+    write_overlaps(listed, f"{out}/overlaps")
+    if mode == "rate":
+        levels = region_mean_rate(pairs.filter("is_rate"))
+    elif mode == "count":
+        levels = region_pooled_rate(pairs.filter("is_count"))
+    else:
+        raise ValueError(f"mode must be 'rate' or 'count', not {mode!r}")
+    levels = materialize(spark, levels, f"levels_{mode}")
     write_region_levels(levels, f"{out}/levels")
     write_table(level_manifest(spark, f"{out}/levels"), f"{out}/manifest")
     m = grid_of(spark, base, levels)

@@ -150,3 +150,44 @@ def line_status(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("_header")).alias("n_header"),
         F.count_if(~F.col("_header") & F.col("reason").isNull()).alias("n_sites"),
     )
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """One parse of every line for all uses: interval, rate and count views together.
+
+    Columns: ``sample_name, line_no, chrom, site_start, site_end,
+    value_fields, rate, is_rate, meth_count, unmeth_count, is_count``, for the
+    lines with valid coordinates and at least 3 fields (the lines the overlap
+    extraction keeps).  ``is_rate`` / ``is_count`` mark lines the rate / count
+    parse keeps.
+    """
+    c = classify_rate_lines(lines)
+    f = F.col("_f")
+    meth, unmeth = T.field(f, 4), T.field(f, 5)
+    parsed = T.computed_once(
+        c,
+        _n=F.size(f),
+        meth_count=T.to_value(meth),
+        unmeth_count=T.to_value(unmeth),
+        _count_ok=(F.size(f) >= 6) & T.is_value(meth) & T.is_value(unmeth),
+    )
+    valid = (
+        ~F.col("_header")
+        & (F.col("_n") >= 3)
+        & F.col("site_start").isNotNull()
+        & F.col("site_end").isNotNull()
+        & (F.col("site_end") >= F.col("site_start"))
+    )
+    return parsed.filter(valid).select(
+        "sample_name",
+        "line_no",
+        "chrom",
+        "site_start",
+        "site_end",
+        F.array_join(F.slice(f, 4, F.greatest(F.col("_n") - 3, F.lit(0))), "\t").alias("value_fields"),
+        "rate",
+        F.col("reason").isNull().alias("is_rate"),
+        "meth_count",
+        "unmeth_count",
+        F.col("_count_ok").alias("is_count"),
+    )
