@@ -3,7 +3,7 @@ file status, overlap extraction, region levels and coverage reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
@@ -17,6 +17,7 @@ from ..sources.overlap_files import parse_overlap_lines
 from ..sources.regions import read_regions as regions_with_counts
 from ..sources.sheet import read_sample_sheet as resolve_sheet
 from ..sources.sheet import sample_name_conflicts as name_conflicts
+from ..sources.tables import broadcast_if_small
 from . import inputs
 
 
@@ -196,8 +197,6 @@ def upsert_levels(stored: DataFrame, batch_levels: DataFrame, batch_samples: Dat
     Rows of samples in ``batch_samples`` are removed even where the new file
     reaches fewer regions; applying the same batch twice gives the same table.
     """
-    from ..sources.tables import broadcast_if_small
-
     names = broadcast_if_small(batch_samples.select("sample_name").distinct())
     return stored.join(names, "sample_name", "left_anti").unionByName(batch_levels)
 
@@ -211,8 +210,6 @@ def resubmission_upsert(spark: SparkSession, base: str) -> DataFrame:
     once equals applying its rows one by one, and the number of merges is the
     largest number of submissions of one name.
     """
-    from pyspark.sql import Window
-
     rows = resolve_sheet(inputs.sheet(spark, base)).select("sample_name", "bedgraph_file_path", "submitted_at")
     w = Window.partitionBy("sample_name").orderBy(F.col("submitted_at").asc_nulls_first(), F.col("bedgraph_file_path").asc())
     rows = rows.withColumn("generation", F.row_number().over(w))
@@ -244,8 +241,6 @@ def rescaled_levels(spark: SparkSession, base: str) -> DataFrame:
     The scale of each sample is detected from all of its parsed rates; a
     sample with no non-null rate keeps its (all-null) levels as ``fraction``.
     """
-    from ..sources.tables import broadcast_if_small
-
     levels = rate_levels(spark, base)
     scales = broadcast_if_small(rate_scales(spark, base))
     joined = levels.join(scales, "sample_name", "left").withColumn("scale", F.coalesce(F.col("scale"), F.lit("fraction")))
