@@ -108,20 +108,57 @@ def streamed_levels(spark: SparkSession, out: str) -> DataFrame:
     return latest(spark, out, LEVEL_SCHEMA, ("sample_name", *KEY))
 
 
-def start_level_file_stream(lines: DataFrame, manifest: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Running per-(sample, key) level (largest non-null) as level-file lines arrive."""
+def _grow_grid(out: str, keys: DataFrame):
+    """foreachBatch handler: store the batch's level updates and the grid rows they change.
+
+    A sample seen for the first time adds one row per region key (NULL where
+    it has no level); a known sample changes only the cells it updated.  The
+    samples seen before a batch are read from earlier batches only, so a
+    replayed batch writes the same rows again.
+    """
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        updates = updates.persist()
+        updates.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        seen_schema = "sample_name string, batch_id long"
+        try:
+            seen = spark.read.schema(seen_schema).parquet(f"{out}/samples").filter(F.col("batch_id") < batch_id).select("sample_name")
+        except Exception:
+            seen = spark.createDataFrame([], "sample_name string")
+        names = updates.select("sample_name").distinct()
+        new = names.join(seen, "sample_name", "left_anti")
+        new.write.mode("overwrite").parquet(f"{out}/samples/batch_id={batch_id}")
+        new_names = distinct_names(spark.read.parquet(f"{out}/samples/batch_id={batch_id}"))
+        known = updates.filter(~F.col("sample_name").isin(*new_names)) if new_names else updates
+        delta = known.join(keys.select(*KEY), list(KEY)).select(*KEY, "sample_name", "level")
+        if new_names:
+            first = updates.filter(F.col("sample_name").isin(*new_names))
+            fresh = RegionMatrix.from_levels(first, keys, new_names).cells()
+            delta = delta.unionByName(fresh.select(*KEY, "sample_name", "level"))
+        delta.write.mode("overwrite").parquet(f"{out}/grid/batch_id={batch_id}")
+        updates.unpersist()
+
+    return write_batch
+
+
+def start_level_file_stream(lines: DataFrame, manifest: DataFrame, keys: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Running per-(sample, key) level (largest non-null) as level-file lines arrive; the grid grows per batch."""
     levels = parse_levels(_tagged(lines, manifest_samples(manifest)))
     agg = levels.groupBy("sample_name", *KEY).agg(F.max("level").alias("level"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_write_updates(out)).option("checkpointLocation", checkpoint)
+    w = agg.writeStream.outputMode("update").foreachBatch(_grow_grid(out, keys)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
     return _run(w.start(), once)
 
 
-def streamed_grid(spark: SparkSession, out: str, keys: DataFrame) -> DataFrame:
-    """The long grid of region keys x samples seen so far."""
-    levels = streamed_levels(spark, out)
-    m = RegionMatrix.from_levels(levels, keys, distinct_names(levels))
-    return m.cells().select(*KEY, "sample_name", "level")
+GRID_SCHEMA = "chrom string, region_start long, region_end long, sample_name string, level double, batch_id long"
+
+
+def streamed_grid(spark: SparkSession, out: str) -> DataFrame:
+    """The long grid of region keys x samples seen so far: each cell's row from its latest batch."""
+    rows = spark.read.schema(GRID_SCHEMA).parquet(f"{out}/grid")
+    cell = [*KEY, "sample_name"]
+    return rows.groupBy(*cell).agg(F.max_by(F.col("level"), F.col("batch_id")).alias("level"))
 
 
 # ---- jobs over a folder of tables -----------------------------------------
@@ -148,5 +185,5 @@ def streaming_level_matrix(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "streaming_level_matrix")
     manifest = read_table(spark, base, "level_manifest")
     keys = region_keys(read_table(spark, base, "dmr_regions"))
-    start_level_file_stream(line_stream(spark, base, "level_lines.parquet"), manifest, f"{out}/data", f"{out}/checkpoint")
-    return streamed_grid(spark, f"{out}/data", keys)
+    start_level_file_stream(line_stream(spark, base, "level_lines.parquet"), manifest, keys, f"{out}/data", f"{out}/checkpoint")
+    return streamed_grid(spark, f"{out}/data")

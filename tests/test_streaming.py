@@ -65,3 +65,21 @@ def test_level_matrix_stream(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     got = S.streaming_level_matrix(spark, base)
     assert_same_rows(got, matrices.matrix_from_level_files(spark, base).toPandas())
+
+
+def test_level_grid_grows_across_batches_and_restart(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    split_into_files(spark, inputs.level_lines(spark, base), f"{work}/staged", parts=4)
+    import glob, os, shutil
+
+    staged = sorted(glob.glob(f"{work}/staged/part*/*.parquet"))
+    arrivals = f"{work}/arrivals"
+    os.makedirs(arrivals)
+    manifest = inputs.manifest(spark, base)
+    keys = region_keys(inputs.regions(spark, base))
+    for step in (staged[:2], staged[2:]):
+        for f in step:
+            shutil.copy(f, f"{arrivals}/{os.path.basename(os.path.dirname(f))}.parquet")
+        S.start_level_file_stream(S.line_stream(spark, arrivals, max_files_per_trigger=1), manifest, keys, f"{work}/out", f"{work}/ckpt")
+    assert_same_rows(S.streamed_grid(spark, f"{work}/out"), matrices.matrix_from_level_files(spark, base).toPandas())
