@@ -20,6 +20,7 @@ from ..operators.levels import region_mean_rate, region_pooled_rate
 from ..operators.overlap import overlap_join
 from ..sources.bedgraph import parsed_lines
 from ..sources.regions import read_regions
+from ..sources.sheet import sample_name_conflicts as name_conflicts
 from . import inputs
 from .matrices import grid_of, prepared_matrix
 
@@ -90,10 +91,12 @@ def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: floa
     Lines are parsed once and joined once to the distinct region keys (with
     the number of rows listing each); that written pair table feeds both the
     overlap files (one line per listed region row) and the region levels.
-    Writes overlap files, per-sample level files and their manifest, the wide
+    Writes the sample-name validation report first, then overlap files,
+    per-sample level files and their manifest, the wide
     matrix, optionally the marker BED, and the layout tables.
     """
     out = scratch_path(spark, f"workflow-{mode}")
+    write_table(name_conflicts(inputs.sheet(spark, base)), f"{out}/sample_name_conflicts")
     regions = read_regions(inputs.regions(spark, base))
     pairs = overlap_join(parsed_lines(inputs.current_lines(spark, base)), regions)
     pairs = materialize(spark, pairs, "workflow-pairs")

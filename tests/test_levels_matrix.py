@@ -116,3 +116,19 @@ def test_colors(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (50.0,), (None,), (-0.5,), (0.5,)], "x double")
     got = [r[0] for r in df.select(level_color(F.col("x"))).collect()]
     assert got == ["#0000FF", "#FFD700", "#FFD700", "#808080", "#0000FF", "#806C7F"]
+
+
+def test_upsert_replaces_whole_samples_and_is_idempotent(spark):
+    from regionspark.plans.sites import upsert_levels
+
+    schema = "sample_name string, chrom string, region_start long, region_end long, level double, bedgraph_file_path string"
+    stored = spark.createDataFrame(
+        [("a_1", "chr1", 0, 10, 0.1, "old"), ("a_1", "chr1", 20, 30, 0.2, "old"), ("b_1", "chr1", 0, 10, 0.3, "b")], schema
+    )
+    batch = spark.createDataFrame([("a_1", "chr1", 0, 10, 0.9, "new")], schema)
+    names = spark.createDataFrame([("a_1",), ("c_1",)], "sample_name string")
+    once = upsert_levels(stored, batch, names)
+    twice = upsert_levels(once, batch, names)
+    expect = sorted([("a_1", "chr1", 0, 10, 0.9, "new"), ("b_1", "chr1", 0, 10, 0.3, "b")])
+    assert sorted(tuple(r) for r in once.collect()) == expect
+    assert sorted(tuple(r) for r in twice.collect()) == expect
