@@ -164,21 +164,21 @@ def marker_counts_by_threshold(spark: SparkSession, base: str, thresholds=THRESH
 
 
 def sample_missingness_qc(spark: SparkSession, base: str, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Per matrix sample: share of autosomal regions where its level is missing."""
+    """Per matrix sample: share of autosomal regions where its level is missing.
+
+    Cells are exploded by sample position and counted per position; partial
+    aggregation leaves one row per sample per task before the shuffle.
+    """
     m = existing_matrix(spark, base).keep_autosomes()
-    if not m.samples:
-        return spark.createDataFrame([], "sample_name string, label string, n_regions long, n_missing long, missing_fraction double, is_target boolean")
-    aggs = [F.count("*").alias("_n")] + [
-        F.count_if(F.col(LEVELS)[i].isNull()).alias(f"_m{i}") for i in range(len(m.samples))
-    ]
-    counts = m.rows.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(s).alias("sample_name"), F.lit(l).alias("label"), F.col(f"_m{i}").alias("n_missing"))
-        for i, (s, l) in enumerate(zip(m.samples, m.labels))
-    ])
-    return counts.select(F.col("_n").alias("n_regions"), F.inline(rows)).select(
-        "sample_name", "label", F.col("n_regions").cast("long"), F.col("n_missing").cast("long"),
-        (F.col("n_missing") / F.col("n_regions")).alias("missing_fraction"),
+    n_regions = m.rows.count()
+    cells = m.rows.select(F.posexplode(F.col(LEVELS)).alias("sample_pos", "level"))
+    missing = cells.groupBy("sample_pos").agg(F.count_if(F.col("level").isNull()).alias("n_missing"))
+    samples = F.broadcast(m.sample_table())
+    out = samples.join(missing, "sample_pos", "left")
+    n_missing = F.coalesce(F.col("n_missing"), F.lit(0)).cast("long")
+    return out.select(
+        "sample_name", "label", F.lit(n_regions).cast("long").alias("n_regions"), n_missing.alias("n_missing"),
+        (n_missing / F.lit(float(n_regions)) if n_regions else F.lit(None).cast("double")).alias("missing_fraction"),
         (F.col("label") == F.lit(target)).alias("is_target"),
     )
 

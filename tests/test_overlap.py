@@ -53,3 +53,25 @@ def test_random_intervals_match_brute_force(spark):
     expected = brute(sites, regions)
     for width in (16, 100, 4096):
         assert run(spark, sites, regions, width) == expected
+
+
+def test_levels_do_not_depend_on_bins_or_partitions(spark, data_dir):
+    from regionspark.operators.levels import region_levels
+    from regionspark.plans import inputs
+    from regionspark.sources.bedgraph import rate_sites
+
+    base = f"{data_dir}/sf0.001"
+
+    def levels(width):
+        sites = rate_sites(inputs.current_lines(spark, base))
+        rows = region_levels(sites, inputs.keys(spark, base), "rate", bin_width=width).collect()
+        return sorted((r["sample_name"], r["chrom"], r["region_start"], r["region_end"], round(r["level"], 12) if r["level"] is not None else None) for r in rows)
+
+    reference = levels(4096)
+    assert levels(16) == reference
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert levels(250) == reference
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
