@@ -49,7 +49,7 @@ def computed_once(df, **columns):
     The values are produced by a generator over a one-element array; Catalyst
     never pushes a filter below a generator or inlines generator output, so a
     costly parse runs once per row, after any repartitioning, instead of once
-    per reference inside pushed-down filters.
+    per use inside pushed-down filters.
     """
     names = list(columns)
     return df.select("*", F.inline(F.array(F.struct(*[columns[n].alias(n) for n in names]))))

@@ -67,11 +67,11 @@ def test_levels_do_not_depend_on_bins_or_partitions(spark, data_dir):
         rows = region_levels(sites, inputs.keys(spark, base), "rate", bin_width=width).collect()
         return sorted((r["sample_name"], r["chrom"], r["region_start"], r["region_end"], round(r["level"], 12) if r["level"] is not None else None) for r in rows)
 
-    reference = levels(4096)
-    assert levels(16) == reference
+    expected = levels(4096)
+    assert levels(16) == expected
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        assert levels(250) == reference
+        assert levels(250) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
