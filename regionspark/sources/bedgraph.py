@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from .tables import broadcast_if_small
+from .tables import BROADCAST_MAX_ROWS, broadcast_if_small
 
 LINE_COLUMNS = ("file_path", "line_no", "line")
 
@@ -25,7 +25,27 @@ def sample_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
     of all lines is never funnelled into one shuffle partition.
     """
     files = samples.select("sample_name", F.col("bedgraph_file_path").alias("file_path"))
-    return lines.select(*LINE_COLUMNS).join(broadcast_if_small(files), "file_path")
+    return join_to_files(lines.select(*LINE_COLUMNS), files)
+
+
+# Salts per file when the per-file side is too large to broadcast.
+FILE_SALTS = 64
+
+
+def join_to_files(lines: DataFrame, files: DataFrame, salts: int = FILE_SALTS, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Inner join of lines to a per-file table on ``file_path``.
+
+    The per-file table is broadcast when its size is proven small.  Otherwise
+    each line gets a salt from its line number and the per-file rows are
+    repeated once per salt, so the lines of one large file are spread over
+    ``salts`` shuffle partitions instead of one.
+    """
+    small = broadcast_if_small(files, broadcast_rows)
+    if small is not files:
+        return lines.join(small, "file_path")
+    salted_lines = lines.withColumn("_salt", F.pmod(F.xxhash64("line_no"), F.lit(salts)))
+    salted_files = files.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>")))
+    return salted_lines.join(salted_files, ["file_path", "_salt"]).drop("_salt")
 
 
 def _fields(df: DataFrame) -> DataFrame:

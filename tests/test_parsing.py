@@ -100,3 +100,16 @@ def test_overlap_file_layouts(spark):
     count = lines(spark, ["chr1\t5\t7\t.\t3\t1\tchr1\t0\t100", "chr1\t5\t7\t.\tNA\t1\tchr1\t0\t100", "chr1\t5\t7\t.\tx\t1\tchr1\t0\t100"])
     rows = sorted((r["meth_count"] if r["meth_count"] is not None else -1, r["unmeth_count"]) for r in parse_overlap_lines(count, "count").collect())
     assert rows == [(-1, 1.0), (3.0, 1.0)]
+
+
+def test_salted_file_join_equals_broadcast_join(spark):
+    from regionspark.sources.bedgraph import join_to_files
+
+    rows = [("hot", i, f"l{i}") for i in range(300)] + [("cold", i, "c") for i in range(5)] + [("unlisted", 1, "u")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    files = spark.createDataFrame([("a_1", "hot"), ("b_1", "cold"), ("c_1", "hot")], "sample_name string, file_path string")
+    cols = ["sample_name", "file_path", "line_no", "line"]
+    broadcast = sorted(tuple(r) for r in join_to_files(lines, files).select(*cols).collect())
+    salted = sorted(tuple(r) for r in join_to_files(lines, files, salts=7, broadcast_rows=1).select(*cols).collect())
+    assert salted == broadcast
+    assert len(broadcast) == 605
