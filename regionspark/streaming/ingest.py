@@ -38,7 +38,7 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_f
 
 def _tagged(lines: DataFrame, samples: DataFrame) -> DataFrame:
     files = samples.select("sample_name", F.col("bedgraph_file_path").alias("file_path"))
-    return lines.join(F.broadcast(files), "file_path")
+    return B.join_to_files(lines, files)
 
 
 def _run(query, once: bool):
