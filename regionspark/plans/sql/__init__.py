@@ -18,7 +18,7 @@ def _read(name: str) -> str:
 
 def load(name: str) -> str:
     text = _read(name)
-    for prelude in ("sites", "levels", "matrix"):
+    for prelude in ("sites", "levels", "matrix", "levelfiles"):
         text = text.replace(f"-- @{prelude}\n", _read(f"_prelude_{prelude}"))
     return text
 
