@@ -21,6 +21,9 @@ def _normalise(df: pd.DataFrame, columns) -> pd.DataFrame:
     df = df[list(columns)].copy()
     for c in df.columns:
         s = df[c]
+        if s.dtype == object and s.dropna().map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            df[c] = s.map(lambda v: None if v is None else tuple(float(x) for x in v))
+            continue
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
