@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer text is a piece of its own.
 PIECE_BYTES = 1 << 21
@@ -71,7 +73,8 @@ class Words:
     """The words of consecutive texts.
 
     ``first`` and ``count`` give each text's words as a range of ``hashes``;
-    ``starts`` and ``ends`` are byte positions in ``data``.
+    ``starts`` and ``ends`` are byte positions in ``data``, and ``ranges``
+    hashes other parts of it.
     """
 
     data: np.ndarray
@@ -81,6 +84,19 @@ class Words:
     first: np.ndarray
     count: np.ndarray
     hashes: np.ndarray
+    ranges: ByteHashes
+
+    @cached_property
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each character starts in ``data``, and for each byte how many start before it."""
+        leads = (self.data & 0xC0) != 0x80
+        return np.append(np.flatnonzero(leads), len(leads)), np.concatenate([[0], np.cumsum(leads)])
+
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words themselves."""
+        ends = np.append(self.starts, len(self.data))  # each with the space after it, which is then trimmed
+        words = pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(ends), pa.py_buffer(self.data))
+        return pc.ascii_rtrim_whitespace(words.take(pa.array(chosen)))
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.count)), self.count)
@@ -124,7 +140,8 @@ def split_words(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> Wor
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     first = np.searchsorted(starts, bounds)
-    return Words(data, bounds[:-1], starts, ends, first[:-1], np.diff(first), ByteHashes(data).of(starts, ends))
+    ranges = ByteHashes(data)
+    return Words(data, bounds[:-1], starts, ends, first[:-1], np.diff(first), ranges.of(starts, ends), ranges)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
