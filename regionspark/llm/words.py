@@ -42,8 +42,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-#: One random-looking number for each byte value.
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+#: One random-looking number for each byte value, and one more for symbols beyond them.
+_BYTE_VALUES = mix(np.arange(1, 258, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
@@ -62,9 +62,13 @@ class ByteHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * _power_table(_MULTIPLIER, len(data)), out=self.sums[1:])
 
+    def back(self) -> np.ndarray:
+        """Factors that make the sum of a range independent of where it starts."""
+        return _power_table(_INVERSE, len(self.sums))
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash for each range [start, end); equal bytes give equal hashes."""
-        back = _power_table(_INVERSE, len(self.sums))
+        back = self.back()
         return mix((self.sums[ends] - self.sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
