@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from regionspark.store import materialize
 
+from .hash_table import HashTable
 from .quality import held_out
 from .words import Words, pieces, split_words
 
@@ -91,17 +92,7 @@ class Model:
         for n, (grams, counts) in rows.items():
             logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts)))
             logs = np.maximum(logs, logs.max(axis=1, keepdims=True) - MOST_EVIDENCE)
-            slots = 1 << (4 * len(grams)).bit_length()
-            order = np.argsort(counts.sum(axis=1), kind="stable")  # in a slot that several share, the most frequent stays
-            table = np.full(slots, -1)
-            table[(grams[order] % np.uint64(slots)).astype(np.int64)] = order
-            self.tables[n] = grams, logs.astype(np.float32), table
-
-    def look_up(self, n: int, grams: np.ndarray) -> np.ndarray:
-        """The row of each known gram, -1 for others."""
-        known, _, table = self.tables[n]
-        row = table[(grams % np.uint64(len(table))).astype(np.int64)]
-        return np.where((row >= 0) & (known[row] == grams), row, -1)
+            self.tables[n] = HashTable(grams), logs.astype(np.float32)
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each text's log-likelihood in each language."""
@@ -114,14 +105,14 @@ class Model:
                 logs = self.tables[n][1][rows, k]
                 totals[:, k] += np.bincount(texts, logs if share is None else logs * share, len(totals))
 
-        rows = self.look_up(0, words.hashes)
+        rows = self.tables[0][0].find(words.hashes)
         add(text[rows >= 0], 0, rows[rows >= 0])
         left = np.flatnonzero(rows < 0)
         for n in LENGTHS:
             if n not in self.tables or not len(left):
                 continue
             grams, of = _grams(words, left, n)
-            rows = self.look_up(n, grams)
+            rows = self.tables[n][0].find(grams)
             of, rows = of[rows >= 0], rows[rows >= 0]
             hits = np.bincount(of, minlength=len(left))
             add(text[left[of]], n, rows, 1 / hits[of])
