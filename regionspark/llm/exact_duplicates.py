@@ -69,7 +69,8 @@ def mark_duplicates(rows: DataFrame, key: str, order: str) -> DataFrame:
     groups = shared.groupBy("_key").agg(F.max(order).alias("keep_id"), F.count("*").alias("group_size"))
     tied = W.partitionBy("_key", order).orderBy(F.xxhash64(*rows.columns))
     marked = (
-        shared.withColumn("_nth", F.row_number().over(tied))
+        shared.repartition("_key", order)  # so that a large group isn't one task's
+        .withColumn("_nth", F.row_number().over(tied))
         .join(groups, "_key")
         .withColumn("kept", F.col(order).eqNullSafe(F.col("keep_id")) & (F.col("_nth") == 1))
     )
