@@ -18,8 +18,8 @@ from .words import mix
 
 #: Each size band reaches from its least size to this many times it.
 BAND = 1.5
-#: Chance that a token of one set is in an unrelated one, for the cost estimate.
-COMMON = 0.05
+#: Chance that a token of one set is in an unrelated one, for the cost estimate; runs of several words are rarely shared.
+COMMON = 0.01
 
 @dataclass(frozen=True)
 class Layout:
