@@ -28,7 +28,7 @@ LENGTH = 400
 #: Documents with contexts or spans to look up are sent to all tasks up to this number, and joined by shuffling beyond it.
 MOST_BROADCAST = 500_000
 #: Bytes of contexts whose suffixes are sorted together.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 2 << 20
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -54,14 +54,19 @@ def _by_document(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted contexts, a few megabytes at a time."""
+    kinds = pa.schema([("gram", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())])
+    rows: list[tuple] = []
     for batch in batches:
-        for text, doc_id, parts in zip(batch["text"], batch["doc_id"].to_pylist(), batch["parts"].to_pylist()):
+        for text, doc_id, parts in zip(batch["text"], batch["doc_id"].to_pylist(), batch["parts"]):
             data = memoryview(text.as_buffer())
-            cut = [bytes(data[p["first"] : p["last"] + length]) for p in parts]
-            yield pa.RecordBatch.from_pydict(
-                {"gram": [p["gram"] for p in parts], "doc_id": [doc_id] * len(parts), "first": [p["first"] for p in parts], "bytes": cut},
-                pa.schema([("gram", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())]),
-            )
+            for part in parts.as_py():
+                rows.append((part["gram"], doc_id, part["first"], bytes(data[part["first"] : part["last"] + length])))
+            if len(rows) > 4096:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
+                rows = []
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
