@@ -30,8 +30,8 @@ from .words import pieces, shingles, split_words
 
 #: Documents wanted by id are sent to all tasks up to this number, and joined by shuffling beyond it.
 MOST_BROADCAST = 2_000_000
-#: Rounds in which each component is compared only through its closest set.
-CLOSEST_ROUNDS = 2
+#: Rounds, after the first, in which each component is compared only through its closest set.
+CLOSEST_ROUNDS = 1
 #: Sets of one signature compared with each other at a time.
 BLOCK = 1024
 
@@ -63,35 +63,45 @@ def _folded(sketch: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
 
 
-def _index(docs: DataFrame, size: int, least: int, of: int, n_docs: int) -> DataFrame:
-    """doc_id, set size, set key, sketch and signatures of every document."""
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, set size, set key and sketch of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, bounds in pieces(batch["text"]):
                 tokens, count = _distinct_shingles(data, bounds, size)
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens, dtype=np.uint64)])
-                last = np.cumsum(count)
-                keys = sums[last] - sums[last - count]
-                starts = np.array(band_starts(int(count.max(initial=1))))
-                found, of_row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                columns = [batch["doc_id"].slice(row, end - row), pa.array(count.astype(np.int64)), pa.array(_keys(tokens, count)), pa.array(_sketches(tokens, count), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long, sketch binary")
+
+
+def _keys(tokens: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens, dtype=np.uint64)])
+    ends = np.cumsum(count)
+    return (sums[ends] - sums[ends - count]).view(np.int64)
+
+
+def _signed(docs: DataFrame, size: int, least: int, of: int, n_docs: int) -> DataFrame:
+    """Every set's signatures, each with the set's key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in pieces(batch["text"]):
+                tokens, count = _distinct_shingles(data, bounds, size)
+                keys, last = _keys(tokens, count), np.cumsum(count)
+                starts = band_starts(int(count.max(initial=1)))
                 for band, (low, high) in enumerate(zip(starts[:-1], starts[1:])):
                     # The larger set of a pair is in the band, the smaller one may lie below it.
                     own = np.flatnonzero((count * of >= least * low) & (count < high) & (count > 0))
                     if len(own):
                         chosen = np.concatenate([tokens[last[k] - count[k] : last[k]] for k in own])
-                        plan = layout(int(low), int(high), n_docs, least, of)
-                        signature, owner = signatures(chosen, np.repeat(np.arange(len(own)), count[own]), len(own), plan, band)
-                        found.append(signature)
-                        of_row.append(own[owner])
-                of_row = np.concatenate(of_row)
-                order = np.argsort(of_row, kind="stable")
-                offsets = np.concatenate([[0], np.cumsum(np.bincount(of_row, minlength=len(count)))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.concatenate(found)[order].view(np.int64))
-                columns = [batch["doc_id"].slice(row, end - row), pa.array(count.astype(np.int64)), pa.array(keys.view(np.int64)), pa.array(_sketches(tokens, count), pa.binary()), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "sketch", "signatures"])
+                        plan = layout(low, high, n_docs, least, of)
+                        found, owner = signatures(chosen, np.repeat(np.arange(len(own)), count[own]), len(own), plan, band)
+                        yield pa.RecordBatch.from_pydict({"signature": found.view(np.int64), "key": keys[own[owner]]})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long, sketch binary, signatures array<long>")
+    return docs.select("text").mapInArrow(run, "signature long, key long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -222,12 +232,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, size: int = 5, least:
     nothing.  ``component_id`` is the smallest doc_id that links lead to.
     Rows that repeat a doc_id should be removed before.
     """
-    index = materialize(spark, _index(docs, size, least, of, docs.count()), "index")
+    index = materialize(spark, _sets(docs, size), "index")
     sets = index.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(spark, index.drop("signatures").join(sets, ["key", "doc_id"]), "sets")
+    sets = materialize(spark, index.join(sets, ["key", "doc_id"]), "sets")
 
-    rows = index.select("key", F.explode("signatures").alias("signature"))
-    ordered = rows.repartition("signature").sortWithinPartitions("signature", "key")
+    ordered = _signed(docs, size, least, of, docs.count()).repartition("signature").sortWithinPartitions("signature", "key")
     shared = materialize(spark, ordered.mapInArrow(_with_first, "signature long, key long, first long"), "shared")
     pairs = shared.select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
     links = _verified(spark, docs, sets, _not_ruled_out(pairs, sets, least, of), size, least, of)
