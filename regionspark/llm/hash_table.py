@@ -20,6 +20,9 @@ class HashTable:
         self.kept = self.rows[slot] == np.arange(len(keys))
         self.keys = keys
 
+    def __reduce__(self) -> tuple:
+        return HashTable, (self.keys,)  # tasks get the keys alone and build the rest
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         row = self.rows[(keys % self.slots).astype(np.int64)]
         return np.where((row >= 0) & (self.keys[row] == keys), row, -1) if len(self.keys) else row

@@ -25,7 +25,7 @@ from .recurrent import CLASS_WORDS, Parameters, Tokens
 from .words import Words, pieces, split_words
 
 #: Words in the table that every task holds, and those with a softmax of their own.
-TABLE_WORDS = 1 << 19
+TABLE_WORDS = 1 << 18
 FREQUENT_WORDS = 2048
 #: Classes of less frequent words by the power of four of their count; one more holds all words outside the table.
 COUNT_CLASSES = 16
@@ -69,6 +69,7 @@ class Vocabulary:
     """The corpus totals and the table of frequent words: what the network reads for each and its class."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+        self.made_of = keys, counts, total, distinct
         self.table = HashTable(keys)
         counts = np.where(self.table.kept, counts, 0)
         self.counts, self.total, self.distinct = counts, total, distinct
@@ -90,6 +91,9 @@ class Vocabulary:
         #: Log-probability within the class of words drawn by their count; those outside the table lack their own count's share.
         self.drawn = np.where(self.slots >= 0, 0, np.log(np.maximum(smoothed, 1)) - np.log(np.maximum(self.sizes[self.classes], 1)))
 
+    def __reduce__(self) -> tuple:
+        return Vocabulary, self.made_of  # tasks get the counts alone and build the rest
+
     def tokens(self, row: np.ndarray) -> Tokens:
         """Tokens by their row in the table, -1 for others."""
         rare = row < 0
@@ -156,9 +160,9 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     """
     counts, vocabulary = count_corpus(spark, docs.where(training))
     p = train(docs.where(training), vocabulary)
-    known_logs = np.log10(vocabulary.counts + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_logs = np.log10(vocabulary.counts + 1.0)
         for batch in batches:
             for row, end, data, bounds in pieces(batch["text"], 8 << 20):
                 tokens, length = _with_ends(split_words(data, bounds))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +56,7 @@ def tokenize(docs: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -
             ids: list[np.ndarray] = []
             held = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                own = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype(np.int32)
+                own = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
                 starts = cut(len(own), sequence)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(own)])):
                     rows.append((doc_id, piece, a, b - a, task, int(seen[b - a])))
@@ -70,14 +69,15 @@ def tokenize(docs: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -
             if rows:
                 yield _pieces(rows, ids)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, task int, nth long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, task int, nth long, ids binary")
 
 
 def _pieces(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
     types = dict(doc_id=pa.int64(), piece=pa.int32(), start=pa.int64(), length=pa.int64(), task=pa.int32(), nth=pa.int64())
     columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types.values())]
-    bounds = np.concatenate([[0], np.cumsum([r[3] for r in rows])]).astype(np.int32)
-    return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(bounds, np.concatenate(ids))], [*types, "ids"])
+    bounds = np.concatenate([[0], np.cumsum([4 * r[3] for r in rows])]).astype(np.int32)
+    data = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(np.concatenate(ids))])
+    return pa.RecordBatch.from_arrays([*columns, data], [*types, "ids"])
 
 
 class Places:
@@ -109,6 +109,8 @@ class Places:
 def pack_pieces(spark: SparkSession, docs: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -> DataFrame:
     """All documents' pieces with ``sequence_id`` and ``offset``, their place in the packed sequences.
 
+    ``ids`` holds a piece's token ids as little-endian 32-bit numbers.
+
     Documents longer than a sequence are cut, all others stay whole.  Repeated
     rows are packed as often as they occur.  An empty table gives an empty result.
     """
@@ -128,25 +130,11 @@ def pack_pieces(spark: SparkSession, docs: DataFrame, tokenizer_folder: str, seq
             yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, found)], [*kept.schema.names, "sequence_id", "offset"])
 
     ranked = pieces.join(ranks, ["length", "task"]).select("doc_id", "piece", "start", "length", "ids", (F.col("nth") + F.col("before")).alias("rank"))
-    return ranked.mapInArrow(run, "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
-
-
-def with_id_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with a CRC-32 of their ids, as little-endian 32-bit numbers, in place of the ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            data, bounds = memoryview(np.ascontiguousarray(ids.values.to_numpy(), "<u4")).cast("B"), ids.offsets.to_numpy() * 4
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            kept = batch.drop_columns(["ids"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sums, pa.int64())], [*kept.schema.names, "ids_crc32"])
-
-    return pieces.mapInArrow(run, "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids_crc32 long")
+    return ranked.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's pieces and their places in sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    packed = with_id_checksums(pack_pieces(spark, docs, tokenizer_folder or os.environ["TOKENIZER_DIR"]))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    packed = pack_pieces(spark, docs, tokenizer_folder or os.environ["TOKENIZER_DIR"])
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
