@@ -53,6 +53,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    system, hadoop = _file_system(spark, path)
+    return system.exists(hadoop)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    system, hadoop = _file_system(spark, path)
+    return system.exists(hadoop) and system.getFileStatus(hadoop).isFile()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that the path can be used by Python I/O."""
     if path.startswith("file:"):

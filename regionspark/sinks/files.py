@@ -15,6 +15,8 @@ from .. import KEY
 
 def _tsv(df: DataFrame, path: str, header: bool = False, partition_by=None, null_value: str | None = None) -> None:
     w = df.write.mode("overwrite").option("sep", "\t").option("header", str(header).lower())
+    # Names and labels keep the white space at their ends.
+    w = w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if null_value is not None:
         w = w.option("nullValue", null_value).option("emptyValue", "")
     if partition_by:
@@ -63,10 +65,12 @@ def write_region_levels(levels: DataFrame, path: str) -> None:
 
 
 def level_manifest(spark, path: str) -> DataFrame:
-    """Sample sheet of written level files: ``sample_name, bedgraph_file_path``."""
+    """Sample sheet of written level files: ``sample_name`` and the folder that holds all of its part files."""
     schema = "chrom string, region_start long, region_end long, level double, sample_name string"
     df = spark.read.schema(schema).option("sep", "\t").option("basePath", path).csv(path)
-    return df.select("sample_name", F.col("_metadata.file_path").alias("bedgraph_file_path")).distinct()
+    # The metadata column has the path as a URI; a plus sign stands for itself there.
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    return df.select("sample_name", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("bedgraph_file_path")).distinct()
 
 
 def write_matrix(wide: DataFrame, path: str) -> None:

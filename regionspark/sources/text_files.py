@@ -38,9 +38,13 @@ def qualify_paths(spark: SparkSession, paths, base_dir: str | None = None) -> li
         if base_dir and not p.isAbsolute():
             p = jvm.org.apache.hadoop.fs.Path(base_dir, given)
         fs = p.getFileSystem(conf)
-        if fs.exists(p) and fs.getFileStatus(p).isFile():
-            q = fs.makeQualified(p)
-            found.append((given, q.toString(), q.toUri().toString()))
+        if not fs.exists(p):
+            continue
+        # A folder stands for the part files in it.
+        for status in fs.listStatus(p):
+            if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+                q = fs.makeQualified(status.getPath())
+                found.append((given, q.toString(), q.toUri().toString()))
     return found
 
 

@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 from .. import KEY
 from ..operators.matrix import RegionMatrix
 from ..operators.overlap import overlap_join
-from ..session import scratch_path
+from ..session import is_file, path_exists, scratch_path
 from ..sources import bedgraph as B
 from ..sources.level_files import parse_levels
 from ..sources.sheet import current_samples, manifest_samples
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..store import distinct_names
 from ..sources.regions import region_keys
 
 LINE_SCHEMA = "file_path string, line_no long, line string"
 
 
-def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of line rows from the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", glob)
+def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of line rows from the Parquet files arriving in ``folder``, or from a table that is one file."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if is_file(spark, folder):  # a stream reads folders only
+        folder, name = folder.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -122,9 +125,9 @@ def _grow_grid(out: str, keys: DataFrame):
         updates = updates.persist()
         updates.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
         seen_schema = "sample_name string, batch_id long"
-        try:
+        if path_exists(spark, f"{out}/samples"):
             seen = spark.read.schema(seen_schema).parquet(f"{out}/samples").filter(F.col("batch_id") < batch_id).select("sample_name")
-        except Exception:
+        else:
             seen = spark.createDataFrame([], "sample_name string")
         names = updates.select("sample_name").distinct()
         new = names.join(seen, "sample_name", "left_anti")
@@ -167,7 +170,7 @@ def streaming_site_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the bedGraph line table into typed sites and a reject quarantine."""
     out = scratch_path(spark, "streaming_site_ingest")
     samples = current_samples(read_table(spark, base, "sample_sheet"))
-    start_site_ingest(line_stream(spark, base, "bedgraph_lines.parquet"), samples, f"{out}/data", f"{out}/checkpoint")
+    start_site_ingest(line_stream(spark, table_path(base, "bedgraph_lines")), samples, f"{out}/data", f"{out}/checkpoint")
     return ingested_sites(spark, f"{out}/data")
 
 
@@ -176,7 +179,7 @@ def streaming_dmr_levels(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "streaming_dmr_levels")
     samples = current_samples(read_table(spark, base, "sample_sheet"))
     keys = region_keys(read_table(spark, base, "dmr_regions"))
-    start_level_stream(line_stream(spark, base, "bedgraph_lines.parquet"), samples, keys, f"{out}/data", f"{out}/checkpoint")
+    start_level_stream(line_stream(spark, table_path(base, "bedgraph_lines")), samples, keys, f"{out}/data", f"{out}/checkpoint")
     return streamed_levels(spark, f"{out}/data")
 
 
@@ -185,5 +188,5 @@ def streaming_level_matrix(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "streaming_level_matrix")
     manifest = read_table(spark, base, "level_manifest")
     keys = region_keys(read_table(spark, base, "dmr_regions"))
-    start_level_file_stream(line_stream(spark, base, "level_lines.parquet"), manifest, keys, f"{out}/data", f"{out}/checkpoint")
+    start_level_file_stream(line_stream(spark, table_path(base, "level_lines")), manifest, keys, f"{out}/data", f"{out}/checkpoint")
     return streamed_grid(spark, f"{out}/data")

@@ -1,29 +1,43 @@
 """File sinks read back into the values they were written from."""
 
+import csv
 import glob
 import tempfile
 
-from pyspark.sql import functions as F
-
 from regionspark.operators.matrix import RegionMatrix
 from regionspark.sinks.files import level_manifest, write_bed, write_matrix, write_region_levels
 from regionspark.sources import level_files as L
+from regionspark.sources.text_files import import_level_files
 
 from .compare import assert_same_rows
 
 
 def test_level_files_round_trip(spark):
-    rows = [("placenta_1", "chr1", 5, 9, 0.1), ("placenta_1", "chr1", 1, 3, None), ("run 7", "chr2", 1, 3, 1e-4)]
+    """Samples spread over several part files, and names with spaces, come back in full through an import."""
+    rows = [("run 7", "chr2", 1, 3, 1e-4), ("kidney_2 ", "chr1", 4, 6, 0.5), ("kidney_2", "chr1", 4, 6, 0.25), ("placenta_1", "chr1", 1, 3, None)]
+    rows += [("placenta_1", "chr1", 10 * i, 10 * i + 5, i / 500) for i in range(1, 400)]
     levels = spark.createDataFrame(rows, "sample_name string, chrom string, region_start long, region_end long, level double")
     folder = tempfile.mkdtemp(prefix="sink-test-")
-    write_region_levels(levels, f"{folder}/levels")
-    manifest = level_manifest(spark, f"{folder}/levels")
-    assert manifest.count() == 2
-    lines = spark.read.text(f"{folder}/levels").select(
-        F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
-    )
-    back = L.read_level_files(manifest, lines).drop("line_no")
-    assert_same_rows(back, levels.toPandas())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_region_levels(levels, f"{folder}/levels")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{folder}/levels/sample_name=placenta_1/part-*")) > 1
+    manifest = level_manifest(spark, f"{folder}/levels").collect()
+    assert len(manifest) == 4
+    with open(f"{folder}/sheet.csv", "w", newline="") as sheet:
+        csv.writer(sheet, quoting=csv.QUOTE_ALL).writerows([("sample_name", "bedgraph_file_path"), *manifest])
+    import_level_files(spark, f"{folder}/sheet.csv", folder)
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("level_manifest", "level_lines")]
+    assert_same_rows(L.read_level_files(*tables).drop("line_no"), levels.toPandas())
+
+
+def test_matrix_header_keeps_spaces(spark):
+    wide = spark.createDataFrame([("chr1", 3, 4, 0.5, 0.25)], "chrom string, region_start long, region_end long, `kidney_2 ` double, kidney_2 double")
+    folder = tempfile.mkdtemp(prefix="sink-test-")
+    write_matrix(wide, f"{folder}/m.tsv")
+    assert open(glob.glob(f"{folder}/m.tsv/part-*")[0]).readline() == "chr\tstart\tend\tkidney_2 \tkidney_2\n"
 
 
 def test_matrix_and_bed_files(spark):

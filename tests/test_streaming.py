@@ -83,3 +83,12 @@ def test_level_grid_grows_across_batches_and_restart(spark, data_dir):
             shutil.copy(f, f"{arrivals}/{os.path.basename(os.path.dirname(f))}.parquet")
         S.start_level_file_stream(S.line_stream(spark, arrivals, max_files_per_trigger=1), manifest, keys, f"{work}/out", f"{work}/ckpt")
     assert_same_rows(S.streamed_grid(spark, f"{work}/out"), matrices.matrix_from_level_files(spark, base).toPandas())
+
+
+def test_streams_read_tables_of_several_files(spark, data_dir):
+    base, work = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="stream-test-")
+    for name in ("sample_sheet", "dmr_regions", "bedgraph_lines", "level_manifest", "level_lines"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    assert_same_rows(S.streaming_site_ingest(spark, work), sites.parse_rate_sites(spark, base).toPandas())
+    assert_same_rows(S.streaming_dmr_levels(spark, work), sites.rate_levels(spark, base).toPandas())
+    assert_same_rows(S.streaming_level_matrix(spark, work), matrices.matrix_from_level_files(spark, base).toPandas())
