@@ -28,7 +28,7 @@ LENGTH = 400
 #: Documents with contexts or spans to look up are sent to all tasks up to this number, and joined by shuffling beyond it.
 MOST_BROADCAST = 500_000
 #: Bytes of contexts whose suffixes are sorted together.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
