@@ -80,21 +80,20 @@ class RegionMatrix:
         ``levels`` holds ``sample_name, chrom, region_start, region_end,
         level``; a key repeated for one sample keeps its largest non-null
         level, keys outside ``region_keys`` are ignored, and a region no
-        sample reaches gets all-NULL levels.  Levels are shuffled once, on
-        the region key, and the regions meet them there.
+        sample reaches gets all-NULL levels.  Each level carries its sample's
+        position, so a region's array is filled in one pass over its levels.
         """
         spark = levels.sparkSession
         samples = list(samples)
         if len(set(samples)) != len(samples):
             raise SampleNameError("sample names repeat")
-        per_cell = levels.groupBy(*KEY, "sample_name").agg(F.max(nan_to_null(F.col("level"))).alias("level"))
-        per_region = per_cell.groupBy(*KEY).agg(
-            F.map_from_entries(F.collect_list(F.struct("sample_name", "level"))).alias("_m")
-        )
-        names = F.array(*[F.lit(s) for s in samples]) if samples else F.array().cast(T.ArrayType(T.StringType()))
-        rows = region_keys.select(*KEY).join(per_region, list(KEY), "left").select(
-            *KEY, F.transform(names, lambda s: F.try_element_at(F.col("_m"), s)).cast(T.ArrayType(T.DoubleType())).alias(LEVELS)
-        )
+        if not samples:
+            return RegionMatrix(region_keys.select(*KEY, F.array().cast(T.ArrayType(T.DoubleType())).alias(LEVELS)), (), ())
+        places = spark.createDataFrame(list(enumerate(samples)), "_pos int, sample_name string")
+        placed = levels.join(F.broadcast(places), "sample_name")
+        per_region = placed.groupBy(*KEY).pivot("_pos", list(range(len(samples)))).agg(F.max(nan_to_null(F.col("level"))))
+        cells = F.array(*[F.col(f"`{i}`") for i in range(len(samples))]).cast(T.ArrayType(T.DoubleType()))
+        rows = region_keys.select(*KEY).join(per_region, list(KEY), "left").select(*KEY, cells.alias(LEVELS))
         pairs = label_samples(spark, samples)
         return RegionMatrix(rows, tuple(samples), tuple(l for _, l in pairs))
 

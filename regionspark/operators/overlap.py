@@ -2,11 +2,15 @@
 
 Spark has no interval index, and a join on ``chrom`` alone compares every site
 with every region of its chromosome.  Both sides are therefore cut into
-fixed-width position bins and joined on ``(chrom, bin)``; the exact overlap
-test is a residual predicate, and each pair is kept only in the bin holding the
+position bins and joined on ``(chrom, bin width, bin)``; the exact overlap test
+is a residual predicate, and each pair is kept only in the bin holding the
 larger of the two starts, so a pair that shares several bins is emitted once
-and real repeated rows stay repeated.  Both sides are shuffled on the bin key,
-so the join scales with data on either side.
+and real repeated rows stay repeated.
+
+An interval too long for the finest bins takes wider ones, so that even one
+that spans a whole chromosome makes few rows.  A pair meets at the wider of its
+two widths.  The regions' bins are broadcast when they are counted to be few,
+so sites stay where they were parsed; beyond that both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BIN_WIDTH = 4096
+#: Each bin width is this many times the one before; an interval of up to so many bins uses them.
+WIDEN = 4096
+#: Widths in use: with the default ones, the widest serves every 64-bit coordinate.
+WIDTHS = 5
+#: Most rows of region bins to broadcast, each a few numbers and a chromosome name.
+BROADCAST_BINS = 500_000
 
 
 def _match_bounds(start: Column, end: Column) -> tuple[Column, Column]:
@@ -25,16 +35,23 @@ def _match_bounds(start: Column, end: Column) -> tuple[Column, Column]:
     return lo, hi
 
 
-def _binned(df: DataFrame, start: str, end: str, tag: str, width: int) -> DataFrame:
+def _with_bounds(df: DataFrame, start: str, end: str, tag: str, width: int) -> DataFrame:
+    """Add the bounds to match by and ``_own``, the number of the finest width that suits the interval."""
     lo, hi = _match_bounds(F.col(start), F.col(end))
-    return (
-        df.withColumn(f"_lo_{tag}", lo)
-        .withColumn(f"_hi_{tag}", hi)
-        .withColumn(
-            "_bin",
-            F.explode(F.sequence(F.floor(F.col(f"_lo_{tag}") / width), F.floor((F.col(f"_hi_{tag}") - 1) / width))),
-        )
-    )
+    own = F.lit(WIDTHS - 1)
+    for k in reversed(range(WIDTHS - 1)):
+        own = F.when(hi - lo <= width * WIDEN ** (k + 1), k).otherwise(own)
+    return df.withColumns({f"_lo_{tag}": lo, f"_hi_{tag}": hi, f"_own_{tag}": own})
+
+
+def _bin(position: Column, level: Column, width: int) -> Column:
+    return F.floor(position / (F.lit(float(width)) * F.pow(F.lit(float(WIDEN)), level)))
+
+
+def _binned(df: DataFrame, levels: Column, tag: str, width: int) -> DataFrame:
+    """One row for each bin that the interval touches, at each of the given widths."""
+    first, last = (_bin(c, F.col("_level"), width) for c in (F.col(f"_lo_{tag}"), F.col(f"_hi_{tag}") - 1))
+    return df.withColumn("_level", F.explode(levels)).withColumn("_bin", F.explode(F.sequence(first, last)))
 
 
 def overlap_join(sites: DataFrame, regions: DataFrame, bin_width: int = DEFAULT_BIN_WIDTH) -> DataFrame:
@@ -47,12 +64,21 @@ def overlap_join(sites: DataFrame, regions: DataFrame, bin_width: int = DEFAULT_
     intervals, touching ends do not overlap); zero-length intervals are widened
     by one base on each side for matching only.
     """
-    s = _binned(sites, "site_start", "site_end", "s", bin_width)
-    r = _binned(regions, "region_start", "region_end", "r", bin_width)
-    joined = s.join(r, ["chrom", "_bin"], "inner")
+    s = _with_bounds(sites, "site_start", "site_end", "s", bin_width)
+    r = _with_bounds(regions, "region_start", "region_end", "r", bin_width)
+    # Regions appear at their own width and all wider ones, sites only at widths that can match.
+    r = _binned(r, F.sequence(F.col("_own_r"), F.lit(WIDTHS - 1)), "r", bin_width)
+    counts = r.groupBy("_own_r").count().collect()
+    used = F.array(*[F.lit(row["_own_r"]) for row in counts]).cast("array<int>")
+    wider = F.filter(used, lambda level: level > F.col("_own_s"))
+    s = _binned(s, F.concat(F.array("_own_s"), wider), "s", bin_width)
+    if sum(row["count"] for row in counts) <= BROADCAST_BINS:
+        r = F.broadcast(r)
+    joined = s.join(r, ["chrom", "_level", "_bin"], "inner")
     cond = (
         (F.col("_lo_s") < F.col("_hi_r"))
         & (F.col("_lo_r") < F.col("_hi_s"))
-        & (F.col("_bin") == F.floor(F.greatest(F.col("_lo_s"), F.col("_lo_r")) / bin_width))
+        & (F.col("_level") == F.greatest("_own_s", "_own_r"))
+        & (F.col("_bin") == _bin(F.greatest("_lo_s", "_lo_r"), F.col("_level"), bin_width))
     )
-    return joined.filter(cond).drop("_bin", "_lo_s", "_hi_s", "_lo_r", "_hi_r")
+    return joined.filter(cond).drop("_level", "_bin", *[f"_{name}_{tag}" for name in ("lo", "hi", "own") for tag in "sr"])

@@ -10,7 +10,7 @@ from ..operators.layout import label_groups as groups
 from ..operators.layout import order_samples
 from ..operators.layout import region_vectors as vectors_of
 from ..operators.cluster import average_linkage, region_distances as distances_of
-from ..operators.markers import DEFAULT_TARGET, DEFAULT_THRESHOLD, prepare, select_markers
+from ..operators.markers import DEFAULT_DROP, DEFAULT_MAX_MISSING, DEFAULT_TARGET, DEFAULT_THRESHOLD, prepare, select_markers
 from ..session import scratch_path
 from ..sinks.files import level_manifest, write_bed, write_matrix, write_overlaps, write_region_levels, write_table
 from ..store import materialize
@@ -23,6 +23,7 @@ from ..sources.regions import read_regions
 from ..sources.sheet import sample_name_conflicts as name_conflicts
 from . import inputs
 from .matrices import grid_of, prepared_matrix
+from .sites import on_one_scale, rate_scales
 
 
 def sample_row_order(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +86,8 @@ def marker_heatmap_from_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: float | None = None,
-             target: str = DEFAULT_TARGET) -> DataFrame:
+             target: str = DEFAULT_TARGET, max_missing: float = DEFAULT_MAX_MISSING, drop=DEFAULT_DROP,
+             one_scale: bool = False) -> DataFrame:
     """The whole run from sheet, lines and regions to heatmap tiles, writing every stage's files.
 
     Lines are parsed once and joined once to the distinct region keys (with
@@ -93,7 +95,9 @@ def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: floa
     overlap files (one line per listed region row) and the region levels.
     Writes the sample-name validation report first, then overlap files,
     per-sample level files and their manifest, the wide
-    matrix, optionally the marker BED, and the layout tables.
+    matrix, optionally the marker BED, and the layout tables.  With
+    ``one_scale``, levels of samples whose rates are percentages are divided
+    by 100 before anything is made of them.
     """
     out = scratch_path(spark, f"workflow-{mode}")
     write_table(name_conflicts(inputs.sheet(spark, base)), f"{out}/sample_name_conflicts")
@@ -108,12 +112,15 @@ def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: floa
         levels = region_pooled_rate(pairs.filter("is_count"))
     else:
         raise ValueError(f"mode must be 'rate' or 'count', not {mode!r}")
+    if one_scale:
+        scales = materialize(spark, rate_scales(spark, base), "scales")
+        levels = on_one_scale(levels, scales).drop("scale")
     levels = materialize(spark, levels, f"levels_{mode}")
     write_region_levels(levels, f"{out}/levels")
     write_table(level_manifest(spark, f"{out}/levels"), f"{out}/manifest")
     m = grid_of(spark, base, levels)
-    write_matrix(m.wide(), f"{out}/matrix.tsv")
-    p = prepare(m, target).matrix
+    write_matrix(m, f"{out}/matrix.tsv")
+    p = prepare(m, target, max_missing, drop).matrix
     if threshold is not None:
         p = select_markers(p, target, threshold)
         write_bed(p.region_keys(), f"{out}/markers.bed")
@@ -133,3 +140,13 @@ def heatmap_workflow_count_mode(spark: SparkSession, base: str) -> DataFrame:
 def heatmap_workflow_markers(spark: SparkSession, base: str) -> DataFrame:
     """The run with a 0.8 contrast filter: only marker regions clustered, drawn and exported."""
     return workflow(spark, base, "rate", threshold=DEFAULT_THRESHOLD)
+
+
+def heatmap_workflow_rescaled(spark: SparkSession, base: str) -> DataFrame:
+    """The default run on one 0-1 scale, so that percentages don't saturate the colours."""
+    return workflow(spark, base, "rate", one_scale=True)
+
+
+def heatmap_workflow_settings(spark: SparkSession, base: str) -> DataFrame:
+    """The run for another tissue: colon markers, with looser filters and both spellings of fetal dropped."""
+    return workflow(spark, base, "rate", threshold=0.5, target="colon", max_missing=0.5, drop=("fetal", "Fetal"))

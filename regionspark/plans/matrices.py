@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import KEY
 from ..functions.colors import level_color
 from ..functions.labels import MATRIX_KEY_COLUMNS, is_autosome, matches_any, region_id, region_id_parts, tissue_label
+from ..operators import similarity
 from ..operators.markers import (
     DEFAULT_DROP,
     DEFAULT_MAX_MISSING,
@@ -209,6 +210,16 @@ def tissue_level_spread(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(*KEY, "label", "n_samples", "s.n_values", "s.min_level", "s.max_level", "s.mean_level", "s.sd_level")
 
 
+def sample_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of every pair of samples of the existing matrix, to spot swapped samples."""
+    return similarity.sample_correlation(existing_matrix(spark, base))
+
+
+def mislabelled_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Each sample of the existing matrix against every tissue's mean profile."""
+    return similarity.label_resemblance(existing_matrix(spark, base))
+
+
 # ---- matrices built from level files and from raw sites ---------------------
 
 def level_file_matrix(spark: SparkSession, base: str) -> RegionMatrix:
@@ -245,7 +256,7 @@ def _grid_cells(m: RegionMatrix) -> DataFrame:
 
 def _with_matrix_file(spark: SparkSession, m: RegionMatrix, label: str) -> None:
     out = scratch_path(spark, label)
-    write_matrix(m.wide(), f"{out}/matrix.tsv")
+    write_matrix(m, f"{out}/matrix.tsv")
 
 
 def matrix_from_level_files(spark: SparkSession, base: str) -> DataFrame:
@@ -289,10 +300,8 @@ def methylation_cells_count(spark: SparkSession, base: str) -> DataFrame:
 def wide_matrix_export(spark: SparkSession, base: str) -> DataFrame:
     """The rate-mode grid as the wide matrix: one row per region, one column per sample."""
     m = site_matrix(spark, base, "rate")
-    wide = m.wide()
-    out = scratch_path(spark, "wide_matrix_export")
-    write_matrix(wide, f"{out}/matrix.tsv")
-    return wide
+    _with_matrix_file(spark, m, "wide_matrix_export")
+    return m.wide()
 
 
 def sites_to_marker_bed(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import KEY
 from ..functions.labels import tissue_label
-from ..operators.levels import region_levels, region_mean_rate
+from ..operators.levels import region_levels, region_mean_rate, region_pooled_rate
 from ..operators.overlap import overlap_join
 from ..session import scratch_path
 from ..sinks.files import level_manifest, write_overlaps, write_region_levels, write_table
@@ -18,6 +18,7 @@ from ..sources.regions import read_regions as regions_with_counts
 from ..sources.sheet import read_sample_sheet as resolve_sheet
 from ..sources.sheet import sample_name_conflicts as name_conflicts
 from ..sources.tables import broadcast_if_small
+from ..store import materialize
 from . import inputs
 
 
@@ -146,13 +147,28 @@ def levels_from_overlap_files(spark: SparkSession, base: str) -> DataFrame:
     """The level step run on its own over written overlap files, fields read by position."""
     out = scratch_path(spark, "levels_from_overlap_files")
     write_overlaps(region_site_pairs(spark, base), f"{out}/overlaps", value_parts=1)
-    files = spark.read.schema("line string, sample_name string").text(f"{out}/overlaps")
-    parsed = parse_overlap_lines(files, "rate")
-    levels = region_mean_rate(parsed)
+    levels = region_mean_rate(parse_overlap_lines(_overlap_files(spark, out), "rate"))
     write_region_levels(levels, f"{out}/levels")
     return levels
 
 
+def levels_from_count_overlap_files(spark: SparkSession, base: str) -> DataFrame:
+    """The level step in count mode over written overlap files that hold read counts.
+
+    Overlaps with fewer than three value fields have no counts and are not written.
+    """
+    out = scratch_path(spark, "levels_from_count_overlap_files")
+    counted = region_site_pairs(spark, base).where(F.size(F.split("value_fields", "\t")) >= 3)
+    write_overlaps(counted, f"{out}/overlaps", value_parts=3)
+    levels = materialize(spark, region_pooled_rate(parse_overlap_lines(_overlap_files(spark, out), "count")), "count_levels")
+    write_region_levels(levels, f"{out}/levels")
+    return levels
+
+
+def _overlap_files(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema("line string, sample_name string").text(f"{out}/overlaps")
+
+
 def _coverage(spark: SparkSession, base: str):
     sites = B.rate_sites(inputs.current_lines(spark, base))
     ov = overlap_join(sites, inputs.keys(spark, base))
@@ -241,8 +257,12 @@ def rescaled_levels(spark: SparkSession, base: str) -> DataFrame:
     The scale of each sample is detected from all of its parsed rates; a
     sample with no non-null rate keeps its (all-null) levels as ``fraction``.
     """
-    levels = rate_levels(spark, base)
-    scales = broadcast_if_small(rate_scales(spark, base))
+    return on_one_scale(rate_levels(spark, base), materialize(spark, rate_scales(spark, base), "scales"))
+
+
+def on_one_scale(levels: DataFrame, scales: DataFrame) -> DataFrame:
+    """Levels with those of ``percent`` samples divided by 100, and each sample's ``scale``."""
+    scales = broadcast_if_small(scales)
     joined = levels.join(scales, "sample_name", "left").withColumn("scale", F.coalesce(F.col("scale"), F.lit("fraction")))
     level = F.when(F.col("scale") == "percent", F.col("level") / 100.0).otherwise(F.col("level"))
     return joined.select("sample_name", *KEY, level.alias("level"), "scale")

@@ -7,14 +7,18 @@ its own folder.  Doubles are written in Java's shortest round-trip form.
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import KEY
+from ..operators.matrix import LEVELS, RegionMatrix
 
 
-def _tsv(df: DataFrame, path: str, header: bool = False, partition_by=None, null_value: str | None = None) -> None:
-    w = df.write.mode("overwrite").option("sep", "\t").option("header", str(header).lower())
+def _tsv(df: DataFrame, path: str, partition_by=None, null_value: str | None = None) -> None:
+    w = df.write.mode("overwrite").option("sep", "\t")
     # Names and labels keep the white space at their ends.
     w = w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if null_value is not None:
@@ -73,10 +77,21 @@ def level_manifest(spark, path: str) -> DataFrame:
     return df.select("sample_name", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("bedgraph_file_path")).distinct()
 
 
-def write_matrix(wide: DataFrame, path: str) -> None:
-    """Wide TSV with header ``chr start end <samples>``, NA for missing, rows in key order."""
-    renamed = wide.withColumnRenamed("chrom", "chr").withColumnRenamed("region_start", "start").withColumnRenamed("region_end", "end")
-    _tsv(renamed.orderBy("chr", "start", "end"), path, header=True, null_value="NA")
+def write_matrix(m: RegionMatrix, path: str) -> None:
+    """Wide TSV with header ``chr start end <samples>``, NA for missing, rows in key order.
+
+    Lines are built from the level arrays, so sample names stand in the header
+    exactly as they are, also those that differ only in case.  Every part file
+    starts with the header.
+    """
+    header = io.StringIO()
+    csv.writer(header, delimiter="\t", lineterminator="\n", doublequote=False, escapechar="\\").writerow(["chr", "start", "end", *m.samples])
+    levels = F.transform(F.col(LEVELS), lambda x: F.coalesce(x.cast("string"), F.lit("NA")))
+    line = F.concat_ws("\t", *[F.col(c).cast("string") for c in KEY], levels)
+    # The lower 33 bits number the rows of a task, and each task writes one file.
+    opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = m.rows.orderBy(*KEY).select(F.concat(F.when(opens_file, F.lit(header.getvalue())).otherwise(F.lit("")), line).alias("value"))
+    lines.write.mode("overwrite").text(path)
 
 
 def write_bed(regions: DataFrame, path: str) -> None:

@@ -75,3 +75,26 @@ def test_levels_do_not_depend_on_bins_or_partitions(spark, data_dir):
         assert levels(250) == expected
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_very_long_intervals(spark):
+    """Intervals of any length match, on either side, and none makes many rows."""
+    top = 99_999_999_999_999
+    site_rows = [(0, 1), (5, top), (4096 * 4096, 4096 * 4096 + 1), (0, 300_000_000), (top, top)]
+    region_rows = [(0, 100), (50, 200_000_000), (4096 * 4096 - 5, 4096 * 4096 + 5), (top - 10, top + 10), (7, top)]
+    sites = spark.createDataFrame([("chr1", *r) for r in site_rows], "chrom string, site_start long, site_end long")
+    regions = spark.createDataFrame([("chr1", *r) for r in region_rows], "chrom string, region_start long, region_end long")
+    got = sorted(tuple(r)[1:] for r in overlap_join(sites, regions).select("chrom", "site_start", "site_end", "region_start", "region_end").collect())
+
+    def widened(a, b):
+        return (max(a - 1, 0), b + 1) if a == b else (a, b)
+
+    assert got == sorted((*s, *r) for s in site_rows for r in region_rows if widened(*s)[0] < r[1] and r[0] < widened(*s)[1])
+
+
+def test_few_regions_leave_sites_unshuffled(spark, capsys):
+    sites = spark.range(1000).selectExpr("'chr1' as chrom", "id as site_start", "id + 1 as site_end")
+    regions = spark.createDataFrame([("chr1", 5, 50)], "chrom string, region_start long, region_end long")
+    overlap_join(sites, regions).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -7,7 +7,7 @@ import tempfile
 from regionspark.operators.matrix import RegionMatrix
 from regionspark.sinks.files import level_manifest, write_bed, write_matrix, write_region_levels
 from regionspark.sources import level_files as L
-from regionspark.sources.text_files import import_level_files
+from regionspark.sources.text_files import import_level_files, read_matrix_tsv
 
 from .compare import assert_same_rows
 
@@ -33,18 +33,33 @@ def test_level_files_round_trip(spark):
     assert_same_rows(L.read_level_files(*tables).drop("line_no"), levels.toPandas())
 
 
-def test_matrix_header_keeps_spaces(spark):
-    wide = spark.createDataFrame([("chr1", 3, 4, 0.5, 0.25)], "chrom string, region_start long, region_end long, `kidney_2 ` double, kidney_2 double")
+def test_matrix_header_keeps_exact_names(spark):
+    names = ("kidney_2 ", "kidney_2", "Placenta_3", "placenta_3")
+    rows = spark.createDataFrame([("chr1", 3, 4, [0.5, 0.25, None, 1e-5])], "chrom string, region_start long, region_end long, levels array<double>")
     folder = tempfile.mkdtemp(prefix="sink-test-")
-    write_matrix(wide, f"{folder}/m.tsv")
-    assert open(glob.glob(f"{folder}/m.tsv/part-*")[0]).readline() == "chr\tstart\tend\tkidney_2 \tkidney_2\n"
+    write_matrix(RegionMatrix(rows, names, names), f"{folder}/m.tsv")
+    lines = open(glob.glob(f"{folder}/m.tsv/part-*")[0]).read().splitlines()
+    assert lines == ["chr\tstart\tend\tkidney_2 \tkidney_2\tPlacenta_3\tplacenta_3", "chr1\t3\t4\t0.5\t0.25\tNA\t1.0E-5"]
+
+
+def test_matrix_in_several_files_reads_back_in_full(spark):
+    rows = [("chr1", i, i + 1, i / 7, None if i % 3 else 0.5) for i in range(500)]
+    wide = spark.createDataFrame(rows, "chrom string, region_start long, region_end long, a_1 double, b_1 double")
+    folder = tempfile.mkdtemp(prefix="sink-test-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_matrix(RegionMatrix.from_wide(wide), f"{folder}/m.tsv")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{folder}/m.tsv/part-*")) > 1
+    assert_same_rows(read_matrix_tsv(spark, f"{folder}/m.tsv"), wide.toPandas())
 
 
 def test_matrix_and_bed_files(spark):
     rows = [("chr2", 1, 2, 0.5, None), ("chr1", 3, 4, None, 0.25)]
     wide = spark.createDataFrame(rows, "chrom string, region_start long, region_end long, a_1 double, b_1 double")
     folder = tempfile.mkdtemp(prefix="sink-test-")
-    write_matrix(RegionMatrix.from_wide(wide).wide(), f"{folder}/m.tsv")
+    write_matrix(RegionMatrix.from_wide(wide), f"{folder}/m.tsv")
     text = "".join(open(p).read() for p in sorted(glob.glob(f"{folder}/m.tsv/part-*")))
     assert text.splitlines()[0] == "chr\tstart\tend\ta_1\tb_1"
     assert "chr1\t3\t4\tNA\t0.25" in text.splitlines()
