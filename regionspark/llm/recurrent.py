@@ -78,23 +78,34 @@ def lanes(lengths: np.ndarray, most: int, each: int) -> Iterator[tuple[np.ndarra
         yield position, opens[position] & (position >= 0)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _read(p: Parameters, state: np.ndarray, ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The state after each step, and what learning needs of it.
 
-
-def _read(p: Parameters, state: np.ndarray, ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-    """The state after each step, and what learning needs of it."""
-    given, states, steps = p["input"][ids], np.empty((*ids.shape, HIDDEN), np.float32), []
-    for t in range(len(ids)):
-        state = np.where(opens[t][:, None], np.float32(0), state)
-        drive, own = given[t], state @ p["state"]
-        gates = _sigmoid(drive[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(drive[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
-        steps.append((state, keep, reset, new, own[:, 2 * HIDDEN :]))
-        state = new + keep * (state - new)
-        states[t] = state
-    return states, steps
+    Arrays have a row for each unit and a column for each lane.  The gates are
+    logistic functions, taken as tanh of half the value.
+    """
+    steps, width = ids.shape
+    given = np.ascontiguousarray(p["input"][ids].transpose(0, 2, 1))
+    given[:, : 2 * HIDDEN] *= 0.5
+    weights = p["state"].T.copy()
+    weights[: 2 * HIDDEN] *= 0.5
+    after, before, own, new = np.empty((4, steps, HIDDEN, width), np.float32)
+    gates, goes_on = np.empty((steps, 2 * HIDDEN, width), np.float32), (~opens).astype(np.float32)
+    for t in range(steps):
+        np.multiply(state, goes_on[t], out=before[t])
+        drive, gate, fresh, state = weights @ before[t], gates[t], new[t], after[t]
+        np.add(drive[: 2 * HIDDEN], given[t, : 2 * HIDDEN], out=gate)
+        np.tanh(gate, out=gate)
+        gate *= 0.5
+        gate += 0.5
+        own[t] = drive[2 * HIDDEN :]
+        np.multiply(gate[HIDDEN:], own[t], out=fresh)
+        fresh += given[t, 2 * HIDDEN :]
+        np.tanh(fresh, out=fresh)
+        np.subtract(before[t], fresh, out=state)
+        state *= gate[:HIDDEN]
+        state += fresh
+    return after, (before, gates, own, new, goes_on)
 
 
 def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +123,7 @@ def _predict(p: Parameters, states: np.ndarray, classes: np.ndarray, slots: np.n
     found, total = _softmax(chances, classes)
     back = states
     if gradient is not None:
-        error = chances / total[:, None]
+        error = np.divide(chances, total[:, None], out=chances)
         error[np.arange(len(states)), classes] -= 1
         gradient["class"], gradient["class_bias"] = states.T @ error, error.sum(axis=0)
         back = error @ p["class"].T
@@ -127,32 +138,37 @@ def _predict(p: Parameters, states: np.ndarray, classes: np.ndarray, slots: np.n
         logs, total = _softmax(chances, slots[part])
         found[part] += logs
         if gradient is not None:
-            error = chances / total[:, None]
+            error = np.divide(chances, total[:, None], out=chances)
             error[np.arange(len(part)), slots[part]] -= 1
             gradient["word"][kind], gradient["word_bias"][kind] = here.T @ error, error.sum(axis=0)
             back[part] += error @ p["word"][kind].T
     return found, back
 
 
-def _learn_back(p: Parameters, ids: np.ndarray, opens: np.ndarray, steps: list[tuple], back: np.ndarray, gradient: Parameters) -> None:
-    """Gradients through the window's steps, last to first."""
-    given = np.empty((*ids.shape, 3 * HIDDEN), np.float32)
-    gradient["state"] = np.zeros_like(p["state"])
-    later = np.zeros_like(back[0])
-    for t in range(len(ids) - 1, -1, -1):
-        state, keep, reset, new, own = steps[t]
-        later = later + back[t]
-        to_new = later * (1 - keep) * (1 - new * new)
-        drive = np.concatenate([later * (state - new) * keep * (1 - keep), to_new * own * reset * (1 - reset), to_new], axis=1)
-        given[t] = drive
-        drive[:, 2 * HIDDEN :] *= reset
-        gradient["state"] += state.T @ drive
-        later = np.where(opens[t][:, None], np.float32(0), later * keep + drive @ p["state"].T)
-    flat, given = ids.ravel(), given.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(flat, kind="stable")
+def _learn_back(p: Parameters, ids: np.ndarray, read: tuple, back: np.ndarray, gradient: Parameters) -> np.ndarray:
+    """Gradients through the window's steps, last to first; returns which rows of the input table have one."""
+    before, gates, own, new, goes_on = read
+    steps, _, width = before.shape
+    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    to_new = (1 - keep) * (1 - new * new)
+    through_reset = to_new * reset
+    # How the state after a step changes with what the state before it adds to each gate and to the new state.
+    slopes = np.stack([(before - new) * keep * (1 - keep), through_reset * own * (1 - reset), through_reset], axis=1)
+    drives, wanted = np.empty_like(slopes), np.empty_like(before)
+    kept, later = keep * goes_on[:, None], np.zeros((HIDDEN, width), np.float32)
+    for t in range(steps - 1, -1, -1):
+        np.add(later, back[t], out=wanted[t])
+        np.multiply(slopes[t], wanted[t], out=drives[t])
+        later = p["state"] @ drives[t].reshape(3 * HIDDEN, width)
+        later *= goes_on[t]
+        later += wanted[t] * kept[t]
+    gradient["state"] = (before @ drives.reshape(steps, 3 * HIDDEN, width).transpose(0, 2, 1)).sum(axis=0)
+    np.multiply(to_new, wanted, out=drives[:, 2])  # words reach the new state without the reset gate
+    flat, given = ids.ravel(), drives.reshape(steps, 3 * HIDDEN, width).transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
+    order = np.argsort(flat.astype(np.int16), kind="stable")
     seen, first = np.unique(flat[order], return_index=True)
-    gradient["input"] = np.zeros_like(p["input"])
-    gradient["input"][seen] = np.add.reduceat(given[order], first, axis=0)
+    gradient["input"] = np.add.reduceat(given[order], first, axis=0)
+    return seen
 
 
 def _windows(tokens: Tokens, lengths: np.ndarray, first_id: int, most: int, each: int) -> Iterator[tuple]:
@@ -161,31 +177,32 @@ def _windows(tokens: Tokens, lengths: np.ndarray, first_id: int, most: int, each
         yield position, position >= 0, opens, np.where(opens, first_id, tokens.ids[np.maximum(position - 1, 0)])
 
 
+def _steps(p: Parameters, tokens: Tokens, lengths: np.ndarray, first_id: int, most: int, each: int) -> Iterator[tuple]:
+    """Reads the texts window by window: positions, which are real, the words read, the states after them and what learning needs."""
+    state = np.zeros((HIDDEN, most), np.float32)
+    for position, real, opens, ids in _windows(tokens, lengths, first_id, most, each):
+        after, read = _read(p, state[:, : position.shape[1]], ids, opens)
+        state = after[-1]
+        yield position[real], real, ids, after.transpose(0, 2, 1)[real], read
+
+
 def learn(p: Parameters, squares: Parameters, tokens: Tokens, lengths: np.ndarray, first_id: int) -> None:
     """One pass over the texts by truncated backpropagation; changes ``p`` and the sums of squared gradients."""
-    state = np.zeros((0, HIDDEN), np.float32)
-    for position, real, opens, ids in _windows(tokens, lengths, first_id, 256, 2000):
-        state = state[: position.shape[1]] if len(state) else np.zeros((position.shape[1], HIDDEN), np.float32)
-        states, steps = _read(p, state, ids, opens)
-        state, gradient = states[-1], {}
-        flat, chosen = position.ravel(), real.ravel()
-        back = np.zeros((len(flat), HIDDEN), np.float32)
-        back[chosen] = _predict(p, states.reshape(-1, HIDDEN)[chosen], tokens.classes[flat[chosen]], tokens.slots[flat[chosen]], gradient)[1]
-        _learn_back(p, ids, opens, steps, back.reshape(states.shape), gradient)
+    for chosen, real, ids, states, read in _steps(p, tokens, lengths, first_id, 256, 2000):
+        gradient: Parameters = {}
+        back = np.zeros((*ids.shape, HIDDEN), np.float32)
+        back[real] = _predict(p, states, tokens.classes[chosen], tokens.slots[chosen], gradient)[1]
+        seen = _learn_back(p, ids, read, back.transpose(0, 2, 1), gradient)
         for name, g in gradient.items():
-            g /= np.float32(np.sqrt(chosen.sum()))
-            squares[name] += g * g
-            p[name] -= RATE * g / np.sqrt(squares[name] + 1e-6)
+            rows = seen if name == "input" else slice(None)
+            g /= np.float32(np.sqrt(len(chosen)))
+            squares[name][rows] += g * g
+            p[name][rows] -= RATE * g / np.sqrt(squares[name][rows] + np.float32(1e-6))
 
 
 def score(p: Parameters, tokens: Tokens, lengths: np.ndarray, first_id: int) -> np.ndarray:
     """Natural log-probability of every token, given all before it in its text."""
     out = np.zeros(int(lengths.sum()))
-    state = np.zeros((0, HIDDEN), np.float32)
-    for position, real, opens, ids in _windows(tokens, lengths, first_id, 512, 500):
-        state = state[: position.shape[1]] if len(state) else np.zeros((position.shape[1], HIDDEN), np.float32)
-        states, _ = _read(p, state, ids, opens)
-        state = states[-1]
-        chosen = position[real]
-        out[chosen] = _predict(p, states[real], tokens.classes[chosen], tokens.slots[chosen], None)[0]
+    for chosen, _, _, states, _ in _steps(p, tokens, lengths, first_id, 512, 500):
+        out[chosen] = _predict(p, states, tokens.classes[chosen], tokens.slots[chosen], None)[0]
     return out
