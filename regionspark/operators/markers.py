@@ -69,14 +69,20 @@ def prepare(
     return Prepared(dropped, auto, passing, target)
 
 
-def contrast_columns(m: RegionMatrix, target: str):
-    """(target_mean, rest_mean, diff) expressions; rest pools all other samples."""
+def split_samples(m: RegionMatrix, target: str) -> tuple[list[int], list[int]]:
+    """Positions of the target's samples and of all others; an error if either has none."""
     t_idx = m.target_positions(target)
     r_idx = [i for i in range(len(m.samples)) if i not in set(t_idx)]
     if not t_idx:
         raise TargetLabelError(f"no remaining sample has the target label {target!r}")
     if not r_idx:
         raise TargetLabelError(f"no remaining sample outside the target label {target!r}")
+    return t_idx, r_idx
+
+
+def contrast_columns(m: RegionMatrix, target: str):
+    """(target_mean, rest_mean, diff) expressions; rest pools all other samples."""
+    t_idx, r_idx = split_samples(m, target)
     t_mean = array_mean(m.values_at(t_idx))
     r_mean = array_mean(m.values_at(r_idx))
     return t_mean, r_mean, F.abs(t_mean - r_mean)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import KEY
 from ..functions.colors import level_color
 from ..functions.labels import MATRIX_KEY_COLUMNS, is_autosome, matches_any, region_id, region_id_parts, tissue_label
-from ..operators import similarity
+from ..operators import significance, similarity
 from ..operators.markers import (
     DEFAULT_DROP,
     DEFAULT_MAX_MISSING,
@@ -220,6 +220,11 @@ def mislabelled_samples(spark: SparkSession, base: str) -> DataFrame:
     return similarity.label_resemblance(existing_matrix(spark, base))
 
 
+def region_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Per prepared region: a t-test of placenta against all other samples, with false discovery rates."""
+    return significance.region_significance(prepared_matrix(spark, base))
+
+
 # ---- matrices built from level files and from raw sites ---------------------
 
 def level_file_matrix(spark: SparkSession, base: str) -> RegionMatrix:

@@ -4,9 +4,11 @@ import glob
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
-from regionspark.plans import heatmaps, matrices, sites
+from regionspark.operators.significance import false_discovery_rates, t_test_p_values
+from regionspark.plans import cohorts, heatmaps, matrices, sites
 
 #: Levels of three regions in each sample, as fractions; liver_2's file holds percentages.
 LEVELS = {
@@ -30,6 +32,13 @@ def study(spark):
     ]
     spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{folder}/bedgraph_lines.parquet")
     spark.createDataFrame(REGIONS, "chrom string, region_start long, region_end long").write.parquet(f"{folder}/dmr_regions.parquet")
+    # An earlier batch (liver_1 is in both) and an existing matrix whose third region is no marker.
+    earlier = [("liver_1", "liver_1.lv"), ("skin_1", "skin_1.lv")]
+    spark.createDataFrame(earlier, "sample_name string, bedgraph_file_path string").write.parquet(f"{folder}/level_manifest.parquet")
+    spark.createDataFrame([(path, 1, "chr1\t100\t200\t0.25") for _, path in earlier], "file_path string, line_no long, line string").write.parquet(f"{folder}/level_lines.parquet")
+    matrix = [("chr1", 100, 200, 1.0, 0.9, 0.0, 0.1), ("chr1", 300, 400, 0.95, 0.95, 0.05, 0.05), ("chr1", 500, 600, 0.5, 0.7, 0.6, None)]
+    names = ("placenta_8", "placenta_9", "skin_1", "skin_9")
+    spark.createDataFrame(matrix, "chrom string, region_start long, region_end long, " + ", ".join(f"{n} double" for n in names)).write.parquet(f"{folder}/tissue_matrix.parquet")
     return folder
 
 
@@ -71,3 +80,63 @@ def test_markers_from_raw_lines(spark, study):
 def test_count_levels_from_written_overlaps(spark, study):
     got = {(r.sample_name, r.chrom, r.region_start): r.level for r in sites.levels_from_count_overlap_files(spark, study).collect()}
     assert got == {(s, c, a): levels[i] for s, levels in LEVELS.items() for i, (c, a, _) in enumerate(REGIONS)}
+
+
+def test_markers_hold_in_new_samples(spark, study):
+    got = {(r.region_start, r.status, round(r.matrix_diff, 6), round(r.new_diff, 6)) for r in cohorts.marker_replication(spark, study).collect()}
+    # Region 2 differs in the other direction in the new run: 0 against (1 + 1 + 0.875) / 3.
+    assert got == {(100, "replicated", 0.9, 1.0), (300, "not_replicated", 0.9, -0.958333)}
+
+
+def test_cohort_takes_each_sample_from_its_first_source(spark, study):
+    got = {(r.sample_name, r.chrom, r.region_start): (r.source, r.level) for r in cohorts.cohort_matrix(spark, study).collect()}
+    expected = {(s, c, a): ("sites", levels[i]) for s, levels in LEVELS.items() for i, (c, a, _) in enumerate(REGIONS)}
+    others = {"skin_1": ("level_files", 0.25, None), "placenta_8": ("matrix", 1.0, 0.95), "placenta_9": ("matrix", 0.9, 0.95), "skin_9": ("matrix", 0.1, 0.05)}
+    for name, (source, first, second) in others.items():
+        expected |= {(name, c, a): (source, level) for (c, a, _), level in zip(REGIONS, (first, second, None))}
+    assert got == expected
+
+
+def test_markers_found_without_a_region_list(spark, study):
+    # Regions 1 and 2 share a window, in which they cancel out; nothing else differs.
+    assert cohorts.discover_marker_regions(spark, study).count() == 0
+    wide = tempfile.mkdtemp(prefix="study-")
+    spark.read.parquet(f"{study}/sample_sheet.parquet").write.parquet(f"{wide}/sample_sheet.parquet")
+    starts = {999: 1, 1000: 1, 2500: 1, 3000: 0, 5000: 1}  # the placenta's level at each site; the others' is the opposite
+    lines = [(f"{s}.bed", i, f"chr1\t{at}\t{at + 1}\t{(level if 'placenta' in s else 1 - level) * (100 if s == 'liver_2' else 1)}") for s in LEVELS for i, (at, level) in enumerate(starts.items())]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{wide}/bedgraph_lines.parquet")
+    got = sorted(tuple(r) for r in cohorts.discover_marker_regions(spark, wide).collect())
+    assert got == [("chr1", 0, 3000, "hyper", 3, 1.0), ("chr1", 3000, 4000, "hypo", 1, 1.0), ("chr1", 5000, 6000, "hyper", 1, 1.0)]
+
+
+def test_significance(spark, study):
+    np.testing.assert_allclose(t_test_p_values(np.array([1.0, 2.0, -2.0, 0.0, 12.706204736]), np.array([1.0, 10.0, 10.0, 3.0, 1.0])), [0.5, 0.07338803477, 0.07338803477, 1, 0.05], rtol=1e-8)
+    got = {r.region_start: r for r in matrices.region_significance(spark, study).collect()}
+    assert {a: (r.n_target, r.n_rest) for a, r in got.items()} == {100: (2, 2), 300: (2, 2), 500: (2, 1)}
+    # Equal spread on both sides: t = 0.9 / sqrt(0.005) with 2 degrees of freedom, whose p-value is 1 - t / sqrt(2 + t * t).
+    t = 0.9 / 0.005 ** 0.5
+    assert got[100].p_value == pytest.approx(1 - t / (2 + t * t) ** 0.5) == got[100].q_value
+    assert got[300].p_value is got[300].q_value is got[500].p_value is None
+
+
+def test_false_discovery_rates(spark):
+    p = [0.01, 0.04, 0.03, 0.04, 0.9, None]
+    got = {r.id: r.q_value for r in false_discovery_rates(spark.createDataFrame(list(enumerate(p)), "id int, p_value double")).collect()}
+    assert got == {0: pytest.approx(0.05), 1: pytest.approx(0.05), 2: pytest.approx(0.05), 3: pytest.approx(0.05), 4: pytest.approx(0.9), 5: None}
+
+
+def test_markers_of_every_tissue(spark, study):
+    got = {(r.label, r.region_start, r.direction) for r in matrices.markers_per_tissue(spark, study).collect()}
+    assert got == {("placenta", 100, "hyper"), ("placenta", 300, "hyper"), ("skin", 100, "hypo"), ("skin", 300, "hypo")}
+
+
+def test_resubmitted_sample_replaces_its_levels(spark, study):
+    again = tempfile.mkdtemp(prefix="study-")
+    for table in ("bedgraph_lines", "dmr_regions"):
+        spark.read.parquet(f"{study}/{table}.parquet").write.parquet(f"{again}/{table}.parquet")
+    sheet = spark.read.parquet(f"{study}/sample_sheet.parquet").where("sample_name IN ('liver_1', 'placenta_1')")
+    later = sheet.where("sample_name = 'liver_1'").selectExpr("sample_name", "'placenta_2.bed' AS bedgraph_file_path", "submitted_at + INTERVAL 1 DAY AS submitted_at")
+    sheet.unionByName(later).write.parquet(f"{again}/sample_sheet.parquet")
+    got = {(r.sample_name, r.chrom, r.region_start): (r.level, r.bedgraph_file_path) for r in sites.resubmission_upsert(spark, again).collect()}
+    taken = {"liver_1": "placenta_2", "placenta_1": "placenta_1"}
+    assert got == {(s, c, a): (LEVELS[f][i], f"{f}.bed") for s, f in taken.items() for i, (c, a, _) in enumerate(REGIONS)}
