@@ -76,7 +76,7 @@ def discover_marker_regions(spark: SparkSession, base: str, target: str = DEFAUL
     windows = materialize(spark, windows, "window_levels")
     scales = windows.groupBy("sample_name").agg(F.when(F.max("top") > 1, "percent").otherwise("fraction").alias("scale"))
     levels = sites.on_one_scale(windows, scales)
-    grid = RegionMatrix.from_levels(levels, windows.select(*KEY).distinct(), distinct_names(windows))
+    grid = RegionMatrix.from_levels(levels, windows.select(*KEY).distinct(), distinct_names(windows)).materialized("window-matrix")
     found = target_contrast(prepare(grid, target, check_empty=False).matrix, target, threshold).where("is_marker")
     found = found.withColumn("direction", F.when(F.col("target_mean") > F.col("rest_mean"), "hyper").otherwise("hypo"))
     # Within a run of touching windows, start and number grow in step.  A chromosome's length bounds its windows.
