@@ -3,7 +3,8 @@
 A word known from the training texts adds the logarithm of its frequency in
 each language.  A word that isn't known is judged by its character n-grams of
 the greatest length of which at least one is known.  All frequencies come from
-the whole training corpus.
+the whole training corpus: every task holds the most frequent entries, and the
+others are joined by shuffling.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionspark.store import materialize
@@ -23,7 +26,7 @@ from .words import Words, pieces, split_words
 
 #: Lengths of character n-grams, tried in this order; 0 stands for whole words.
 LENGTHS = (5, 4, 3, 2, 1)
-#: Most entries of each length in the model, the most frequent ones; this bounds what is sent to the tasks.
+#: Entries of each length in the table that every task holds, the most frequent ones.
 MOST_ENTRIES = 1 << 17
 #: The most that one word can speak for a language, so that a quoted passage doesn't outweigh a whole text.
 MOST_EVIDENCE = 6.0
@@ -85,85 +88,175 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Model:
-    """Log frequencies of known words and n-grams, found by hash."""
-
-    def __init__(self, langs: list[str], rows: dict[int, tuple[np.ndarray, np.ndarray]]):
-        self.langs, self.tables = langs, {}
-        for n, (grams, counts) in rows.items():
-            logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts)))
-            logs = np.maximum(logs, logs.max(axis=1, keepdims=True) - MOST_EVIDENCE)
-            self.tables[n] = HashTable(grams), logs.astype(np.float32)
-
-    def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each text's log-likelihood in each language."""
-        words = split_words(data, bounds)
-        text = words.text_of_word()
-        totals = np.zeros((len(words.count), len(self.langs)))
-
-        def add(texts: np.ndarray, n: int, rows: np.ndarray, share: np.ndarray | None = None) -> None:
-            for k in range(len(self.langs)):
-                logs = self.tables[n][1][rows, k]
-                totals[:, k] += np.bincount(texts, logs if share is None else logs * share, len(totals))
-
-        rows = self.tables[0][0].find(words.hashes)
-        add(text[rows >= 0], 0, rows[rows >= 0])
-        left = np.flatnonzero(rows < 0)
-        for n in LENGTHS:
-            if n not in self.tables or not len(left):
-                continue
-            grams, of = _grams(words, left, n)
-            rows = self.tables[n][0].find(grams)
-            of, rows = of[rows >= 0], rows[rows >= 0]
-            hits = np.bincount(of, minlength=len(left))
-            add(text[left[of]], n, rows, 1 / hits[of])
-            left = left[hits == 0]
-        return totals
-
-
-def train(spark: SparkSession, docs: DataFrame) -> Model | None:
-    """Count words and n-grams of all texts with a language; None if there are none."""
+    """Log frequencies of words and n-grams; the most frequent ones are in tables, found by hash.
+
+    ``totals`` has for each length the sum of all counts in each language and
+    the number of different entries, those outside the tables included.
+    """
+
+    def __init__(self, langs: list[str], totals: dict[int, tuple[np.ndarray, int]], rows: dict[int, tuple[np.ndarray, np.ndarray]]):
+        self.langs, self.totals = langs, totals
+        self.tables = {n: (HashTable(grams), self.logs(n, counts)) for n, (grams, counts) in rows.items()}
+
+    def logs(self, n: int, counts: np.ndarray) -> np.ndarray:
+        """What entries of length n with these counts say for each language."""
+        total, distinct = self.totals[n]
+        logs = np.log((counts + 0.5) / (total + 0.5 * distinct))
+        return np.maximum(logs, logs.max(axis=1, keepdims=True) - MOST_EVIDENCE).astype(np.float32)
+
+    def sums(self, n: int, rows: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+        """The logs of the table's ``rows``, summed by ``of``."""
+        logs = self.tables[n][1]
+        return np.stack([np.bincount(of, logs[rows, k], size) for k in range(len(self.langs))], axis=1)
+
+
+def train(spark: SparkSession, docs: DataFrame) -> tuple[Model, DataFrame] | None:
+    """Count words and n-grams of all texts with a language: the model and all counts; None if there are none."""
     texts = docs.where("text is not null and lang is not null").select("lang", "text")
     words = texts.mapInArrow(_count_words, "lang string, word string, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
     counted = words.mapInArrow(_count_grams, "lang string, n int, gram long, times long")
-    sums = materialize(spark, counted.groupBy("n", "gram", "lang").agg(F.sum("times").alias("times")), "grams")
-    langs = [r[0] for r in sums.select("lang").distinct().orderBy("lang").collect()]
+    counts = materialize(spark, counted.groupBy("n", "gram", "lang").agg(F.sum("times").alias("times")), "grams")
+    by_lang = {(r.n, r.lang): r.times for r in counts.groupBy("n", "lang").agg(F.sum("times").alias("times")).collect()}
+    langs = sorted({lang for _, lang in by_lang})
     if not langs:
         return None
-    by_lang = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("times"))), F.lit(0)).alias(f"_{k}") for k, x in enumerate(langs)]
+    distinct = dict(counts.select("n", "gram").distinct().groupBy("n").count().collect())
+    totals = {n: (np.array([by_lang.get((n, x), 0) for x in langs]), k) for n, k in distinct.items()}
+    columns = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("times"))), F.lit(0)).alias(f"_{k}") for k, x in enumerate(langs)]
     rows = {}
-    for n in (0, *LENGTHS):
-        grams = sums.where(F.col("n") == n).groupBy("gram").agg(F.sum("times").alias("_all"), *by_lang)
+    for n in totals:
+        grams = counts.where(F.col("n") == n).groupBy("gram").agg(F.sum("times").alias("_all"), *columns)
         top = grams.orderBy(F.desc("_all"), "gram").limit(MOST_ENTRIES).drop("_all").toArrow()
-        if len(top):
-            columns = [c.to_numpy() for c in top.columns]
-            rows[n] = columns[0].astype(np.int64).view(np.uint64), np.stack(columns[1:], axis=1)
-    return Model(langs, rows)
+        found = [c.to_numpy() for c in top.columns]
+        rows[n] = found[0].astype(np.int64).view(np.uint64), np.stack(found[1:], axis=1)
+    return Model(langs, totals, rows), counts
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel().astype(np.float64)))
+
+
+def _score_known(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over the words in the table, and its other words with how often they occur."""
+    row_id = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        for row, end, data, bounds in pieces(batch["text"]):
+            words = split_words(data, bounds)
+            text, found = words.text_of_word(), model.tables[0][0].find(words.hashes)
+            inside, left = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+            left = left[np.lexsort((words.hashes[left], text[left]))]
+            new = np.ones(len(left), bool)
+            new[1:] = (words.hashes[left][1:] != words.hashes[left][:-1]) | (text[left][1:] != text[left][:-1])
+            first = np.flatnonzero(new)
+            others = [pa.array(words.hashes[left[first]].view(np.int64)), words.strings(left[first]).cast(pa.string()), pa.array(np.diff(np.append(first, len(left))))]
+            ends = np.searchsorted(text[left[first]], np.arange(end - row + 1)).astype(np.int32)
+            columns = [
+                pa.array(np.arange(row_id, row_id + end - row)), batch["doc_id"].slice(row, end - row), batch["lettered"].slice(row, end - row),
+                _lists(model.sums(0, found[inside], text[inside], end - row)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(others, ["word", "letters", "times"])),
+            ]
+            row_id += end - row
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "lettered", "sums", "others"])
+
 
+def _look_up(counts: DataFrame, wanted: DataFrame, model: Model) -> DataFrame:
+    """n, gram and logs of the wanted entries that occur in the training texts."""
 
-def identify(docs: DataFrame, model: Model | None) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs = pa.array(model.langs, pa.string())
+        for batch in batches:
+            n, found = batch["n"].to_numpy(), batch["found"].flatten()
+            row = np.repeat(np.arange(len(n)), pc.list_value_length(batch["found"]).to_numpy())
+            times, logs = np.zeros((len(n), len(langs))), np.zeros((len(n), len(langs)))
+            times[row, pc.index_in(found.field("lang"), langs).to_numpy()] = found.field("times").to_numpy()
+            for x in np.unique(n):
+                logs[n == x] = model.logs(int(x), times[n == x])
+            yield pa.RecordBatch.from_arrays([batch["n"], batch["gram"], _lists(logs)], ["n", "gram", "logs"])
+
+    found = counts.join(wanted, ["n", "gram"]).groupBy("n", "gram").agg(F.collect_list(F.struct("lang", "times")).alias("found"))
+    return found.mapInArrow(run, "n int, gram long, logs array<double>")
+
+
+def _split_unseen(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """N-grams of unseen words, from the longest down to the first length of which one is in the table.
+
+    Those in the table come as one row with their summed logs, each other one by its hash.
+    """
+    for batch in batches:
+        for row, end, data, bounds in pieces(batch["letters"]):
+            words, keys = split_words(data, bounds, lower=False), batch["word"].to_numpy()[row:end]
+            left = np.arange(end - row)
+            for n in LENGTHS:
+                if n not in model.tables or not len(left):
+                    continue
+                grams, of = _grams(words, left, n)
+                found = model.tables[n][0].find(grams)
+                inside = found >= 0
+                hits = np.bincount(of[inside], minlength=len(left))
+                hit = np.flatnonzero(hits)
+                sums = model.sums(n, found[inside], of[inside], len(left))[hit]
+                pairs, times = np.unique(np.stack([of[~inside].astype(np.uint64), grams[~inside]]), axis=1, return_counts=True)
+                for own, gram, count, logs in (
+                    (hit, pa.nulls(len(hit), pa.int64()), hits[hit], _lists(sums)),
+                    (pairs[0].astype(np.int64), pa.array(pairs[1].view(np.int64)), times, pa.nulls(len(times), pa.list_(pa.float64()))),
+                ):
+                    columns = [pa.array(keys[left[own]]), pa.array(np.full(len(own), n, np.int32)), gram, pa.array(count.astype(np.int64)), logs]
+                    yield pa.RecordBatch.from_arrays(columns, ["word", "n", "gram", "times", "logs"])
+                left = left[hits == 0]
+
+
+def _other_words(spark: SparkSession, words: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    """word and logs of words outside the table, by the complete counts; words without any known part are left out."""
+
+    def summed(logs: Column, times: Column) -> Column:
+        return F.array(*[F.sum(logs[k] * times) for k in range(len(model.langs))])
+
+    words = materialize(spark, words.groupBy("word").agg(F.min("letters").alias("letters")), "words")
+    seen = _look_up(counts, words.select(F.lit(0).alias("n"), F.col("word").alias("gram")), model)
+    seen = materialize(spark, seen.select(F.col("gram").alias("word"), "logs"), "seen")
+    parts = words.join(seen, "word", "left_anti").mapInArrow(lambda b: _split_unseen(b, model), "word long, n int, gram long, times long, logs array<double>")
+    parts = materialize(spark, parts, "parts")
+    rare = parts.where("gram is not null").drop("logs")
+    rare = rare.join(_look_up(counts, rare.select("n", "gram").distinct(), model), ["n", "gram"])
+    both = parts.where("gram is null").select("word", "n", "times", "logs", F.lit(1).alias("_each")).union(rare.select("word", "n", "times", "logs", "times"))
+    lengths = both.groupBy("word", "n").agg(F.sum("times").alias("hits"), summed(F.col("logs"), F.col("_each")).alias("sums"))
+    longest = lengths.groupBy("word").agg(F.max(F.struct("n", "hits", "sums")).alias("_best"))
+    return seen.union(longest.select("word", F.transform("_best.sums", lambda x: x / F.col("_best.hits"))))
+
+
+def identify(spark: SparkSession, docs: DataFrame, trained: tuple[Model, DataFrame] | None) -> DataFrame:
     """doc_id, ``lang_pred`` and ``score``, its share of the likelihood, for documents with a ``text``.
 
     Texts that are null or hold no letter get ``und`` and 0.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if model is None:
+    if trained is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    model, counts = trained
+    langs = np.array(model.langs, object)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs = np.array(model.langs, object)
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals = np.concatenate([np.zeros((0, len(langs))), *[model.score(data, bounds) for _, _, data, bounds in pieces(batch["text"])]])
-            best = totals.argmax(axis=1)
+            totals = batch["totals"].flatten().to_numpy().reshape(-1, len(langs))
             share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
             known = batch["lettered"].to_numpy(zero_copy_only=False)
-            found = np.where(known, langs[best], UNKNOWN)
+            found = np.where(known, langs[totals.argmax(axis=1)], UNKNOWN)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(np.where(known, share, 0.0))], ["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    kinds = "row long, doc_id long, lettered boolean, sums array<double>, others array<struct<word: long, letters: string, times: long>>"
+    scored = docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(lambda b: _score_known(b, model), kinds)
+    scored = materialize(spark, scored, "scored")
+    others = scored.select("row", F.explode("others").alias("_other")).select("row", "_other.*")
+    logs = _other_words(spark, others.select("word", "letters"), model, counts)
+    added = [F.sum(F.col("logs")[k] * F.col("times")) for k in range(len(langs))]
+    added = others.select("row", "word", "times").join(logs, "word").groupBy("row").agg(F.array(*added).alias("_added"))
+    totals = F.when(F.col("_added").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "_added", lambda x, y: x + y))
+    return scored.drop("others").join(added, "row", "left").select("doc_id", "lettered", totals.alias("totals")).mapInArrow(choose, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learned from three quarters of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = identify(docs, train(spark, docs.where(~held_out(F.col("doc_id"), 4))))
+    found = identify(spark, docs, train(spark, docs.where(~held_out(F.col("doc_id"), 4))))
     return found.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score")

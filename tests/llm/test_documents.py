@@ -178,6 +178,14 @@ def test_languages_and_quality(spark, folder, texts):
     assert len(scores) == len(texts) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in scores)
 
 
+def test_languages_do_not_depend_on_the_table_size(spark, folder, monkeypatch):
+    want = by_id(language.document_languages(spark, folder))
+    monkeypatch.setattr(language, "MOST_ENTRIES", 3)
+    found = by_id(language.document_languages(spark, folder))
+    assert {k: r.lang_pred for k, r in found.items()} == {k: r.lang_pred for k, r in want.items()}
+    assert all(found[k].score == pytest.approx(r.score, abs=1e-6) for k, r in want.items())
+
+
 def test_empty_tables(spark):
     path = tempfile.mkdtemp(prefix="corpus-test-")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{path}/documents.parquet")
