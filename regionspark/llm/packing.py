@@ -8,6 +8,7 @@ the pieces of its length; token ids are never shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -25,15 +26,17 @@ from .bin_completion import pack
 
 SEQUENCE = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def load_tokenizer(folder: str, name: str = VOCABULARY) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a rank file; strings of special tokens are ordinary text."""
-    with open(os.path.join(folder, name), "rb") as lines:
+    """The byte-level BPE tokenizer of a rank file, with the added tokens of the tokenizer file beside it."""
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut(n: int, most: int) -> list[int]:
@@ -45,7 +48,8 @@ def tokenize(docs: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -
     """Pieces of at most ``sequence`` ids: doc_id, piece, start, length, ids.
 
     ``task`` and ``nth`` number the pieces of equal length within each task.
-    Null texts count as empty; every document ends with the end id.
+    Null texts count as empty; every document ends with the end id.  The string
+    of an added token, such as ``<|endoftext|>``, becomes that token's id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +60,7 @@ def tokenize(docs: DataFrame, tokenizer_folder: str, sequence: int = SEQUENCE) -
             ids: list[np.ndarray] = []
             held = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                own = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_ID).astype("<u4")
+                own = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 starts = cut(len(own), sequence)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(own)])):
                     rows.append((doc_id, piece, a, b - a, task, int(seen[b - a])))

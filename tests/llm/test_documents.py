@@ -110,6 +110,15 @@ def test_mixture_meets_targets(spark, folder, texts):
         assert all(r.size == len(words(texts[r.doc_id])) and r.taken in (0, r.size, 2 * r.size) for r in own)
 
 
+def test_packing_keeps_added_tokens_whole(spark):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n y", "<|endoftext|"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {p.doc_id: np.frombuffer(bytes(p.ids), "<u4").tolist() for p in packing.pack_pieces(spark, docs, os.environ["TOKENIZER_DIR"]).collect()}
+    assert found == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for k, t in enumerate(texts)}
+    assert found[0] == [64, 220, 50256, 275, 2]
+
+
 def test_packing_round_trip(spark, folder, texts):
     pieces = packing.pack_pieces(spark, spark.read.parquet(f"{folder}/documents.parquet"), os.environ["TOKENIZER_DIR"]).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
