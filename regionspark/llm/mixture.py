@@ -34,8 +34,8 @@ def fill_targets(sources: DataFrame, share: float, most_passes: float) -> DataFr
     everything = W.partitionBy()
     left = F.sum("source_size").over(everything) * share - F.coalesce(F.sum("_limit").over(earlier), F.lit(0.0))
     levels = sources.withColumn("_limit", F.col("source_size") * most_passes).withColumn("_level", left / F.sum("weight").over(onward))
-    below = F.when(F.col("_level") * F.col("weight") < F.col("_limit"), F.struct(order[0].alias("height"), "_level"))
-    level = F.min(below).over(everything)["_level"]
+    # Each level takes all sources before it as full, so the first source below its limit has the true one, and later ones have less.
+    level = F.max(F.when(F.col("_level") * F.col("weight") < F.col("_limit"), F.col("_level"))).over(everything)
     return levels.withColumn("target", F.coalesce(F.least("_limit", level * F.col("weight")), "_limit")).drop("_limit", "_level")
 
 

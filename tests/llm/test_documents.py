@@ -110,6 +110,12 @@ def test_mixture_meets_targets(spark, folder, texts):
         assert all(r.size == len(words(texts[r.doc_id])) and r.taken in (0, r.size, 2 * r.size) for r in own)
 
 
+def test_equal_sources_share_what_limited_ones_leave(spark):
+    sources = spark.createDataFrame([("a", 1000, 3.0), ("b", 100, 1.0), ("c", 100, 2.0), ("d", 1000, 3.0)], "source string, source_size long, weight double")
+    found = {r.source: r.target for r in mixture.fill_targets(sources, 1.5, 2).collect()}
+    assert found == pytest.approx({"a": 1450, "b": 200, "c": 200, "d": 1450})
+
+
 def test_packing_keeps_added_tokens_whole(spark):
     texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|endoftext|><|endoftext|>\n y", "<|endoftext|"]  # made up for the test
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
