@@ -6,6 +6,8 @@
 2. Contexts that occur more than once are repeated as a whole.
 3. Different contexts of one anchor string may still share windows: one copy of
    each goes to the task of that string, where a suffix array finds them.
+   The contexts of a very common string are dealt out to several tasks, which
+   also return the different windows that they hold, to be matched by hash.
 4. The spans found are joined to their documents and removed.
 """
 
@@ -29,6 +31,8 @@ LENGTH = 400
 MOST_BROADCAST = 500_000
 #: Bytes of contexts whose suffixes are sorted together.
 SORTED_BYTES = 1 << 20
+#: Different contexts of one anchor string whose suffixes are sorted together; more are dealt out in groups of about this number.
+MOST_CONTEXTS = 512
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -48,6 +52,15 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "gram long, context long, doc_id long, first long, last long")
 
 
+def _grouped(contexts: DataFrame) -> DataFrame:
+    """Contexts whose anchor string has others, with the ``group`` to sort them in, and whether the string has several groups (``dealt``)."""
+    several = contexts.groupBy("gram").agg(F.count("*").alias("_different")).where("_different > 1")
+    dealt = F.col("_different") > MOST_CONTEXTS
+    portion = F.pmod(F.col("context"), F.ceil(F.col("_different") / MOST_CONTEXTS))
+    group = F.when(dealt, F.xxhash64("gram", portion)).otherwise(F.col("gram"))
+    return contexts.join(several, "gram").select("one", group.alias("group"), dealt.alias("dealt"))
+
+
 def _by_document(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     few = rows.count() <= MOST_BROADCAST
     return docs.select("doc_id", "text").join(F.broadcast(rows) if few else rows, "doc_id", how)
@@ -55,13 +68,13 @@ def _by_document(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted contexts, a few megabytes at a time."""
-    kinds = pa.schema([("gram", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())])
+    kinds = pa.schema([("group", pa.int64()), ("dealt", pa.bool_()), ("doc_id", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())])
     rows: list[tuple] = []
     for batch in batches:
         for text, doc_id, parts in zip(batch["text"], batch["doc_id"].to_pylist(), batch["parts"]):
             data = memoryview(text.as_buffer())
             for part in parts.as_py():
-                rows.append((part["gram"], doc_id, part["first"], bytes(data[part["first"] : part["last"] + length])))
+                rows.append((part["group"], part["dealt"], doc_id, part["first"], bytes(data[part["first"] : part["last"] + length])))
             if len(rows) > 4096:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
                 rows = []
@@ -76,7 +89,11 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of the contexts, which arrive in the order of their anchor strings."""
+    """Repeated spans of the contexts, which arrive in the order of their groups.
+
+    Of dealt contexts also every different window once, as a span with its hash in ``window``.
+    """
+    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("window", pa.int64())])
 
     def find(held: pa.Table) -> Iterator[pa.RecordBatch]:
         data, bounds = text_buffers(held["bytes"])
@@ -90,26 +107,35 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         text_start = np.cumsum(wanted + 1) - wanted - 1
         text = np.searchsorted(text_start, a, "right") - 1
         start = held["first"].to_numpy()[text] + a - text_start[text]
-        yield pa.RecordBatch.from_pydict({"doc_id": held["doc_id"].to_numpy()[text], "start": start, "end": start + (b - a) - 1 + length})
+        yield pa.RecordBatch.from_arrays([pa.array(held["doc_id"].to_numpy()[text]), pa.array(start), pa.array(start + (b - a) - 1 + length), pa.nulls(len(a), pa.int64())], schema=kinds)
+
+        dealt = np.flatnonzero(held["dealt"].to_numpy())
+        if len(dealt):
+            text = np.repeat(dealt, wanted[dealt])
+            within = np.arange(len(text)) - np.repeat(np.cumsum(wanted[dealt]) - wanted[dealt], wanted[dealt])
+            at = bounds[text] + within
+            window, one = np.unique(ByteHashes(data).of(at, at + length), return_index=True)
+            start = held["first"].to_numpy()[text[one]] + within[one]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (held["doc_id"].to_numpy()[text[one]], start, start + length, window.view(np.int64))], schema=kinds)
 
     held, size = [], 0
     for batch in batches:
-        grams = batch["gram"].to_numpy()
+        groups = batch["group"].to_numpy()
         while batch.num_rows:
             if size > SORTED_BYTES:
-                # Contexts of one anchor string stay together.
-                same = int(np.searchsorted(grams, held[-1]["gram"][-1].as_py(), "right"))
-                if same < len(grams):
+                # Contexts of one group stay together.
+                same = int(np.searchsorted(groups, held[-1]["group"][-1].as_py(), "right"))
+                if same < len(groups):
                     if same:
                         held.append(batch.slice(0, same))
                     yield from find(pa.Table.from_batches(held))
                     held, size = [], 0
-                    batch, grams = batch.slice(same), grams[same:]
+                    batch, groups = batch.slice(same), groups[same:]
                     continue
-            part = min(batch.num_rows, 4096)
+            part = min(batch.num_rows, 512)
             held.append(batch.slice(0, part))
             size += held[-1].nbytes
-            batch, grams = batch.slice(part), grams[part:]
+            batch, groups = batch.slice(part), groups[part:]
     if held:
         yield from find(pa.Table.from_batches(held))
 
@@ -127,12 +153,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
     twice = contexts.where("n > 1").select("gram", "context")
     whole = anchors.join(twice, ["gram", "context"]).select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    several = contexts.groupBy("gram").agg(F.count("*").alias("_different")).where("_different > 1")
-    single = contexts.join(several, "gram").select("one.doc_id", F.struct("gram", "one.first", "one.last").alias("part"))
+    single = _grouped(contexts).select("one.doc_id", F.struct("group", "dealt", "one.first", "one.last").alias("part"))
     parts = materialize(spark, single.groupBy("doc_id").agg(F.collect_list("part").alias("parts")), "parts")
-    cut = _by_document(docs, parts, "inner").mapInArrow(lambda b: _cut_contexts(b, length), "gram long, doc_id long, first long, bytes binary")
-    found = cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(lambda b: _sort_contexts(b, length), "doc_id long, start long, end long")
-    return whole.union(found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    cut = _by_document(docs, parts, "inner").mapInArrow(lambda b: _cut_contexts(b, length), "group long, dealt boolean, doc_id long, first long, bytes binary")
+    found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: _sort_contexts(b, length), "doc_id long, start long, end long, window long")
+    found = materialize(spark, found, "found")
+    # A window has one row for each sorted portion that holds it, so these lists stay short.
+    shared = found.where("window is not null").groupBy("window").agg(F.collect_list(F.struct("doc_id", "start", "end")).alias("_spans"))
+    shared = shared.where(F.size("_spans") > 1).select(F.inline("_spans"))
+    spans = whole.union(found.where("window is null").drop("window")).union(shared)
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

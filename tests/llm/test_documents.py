@@ -171,6 +171,21 @@ def test_repeated_passages(spark, folder, texts):
         assert tuple(found[k]) == (k, len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
 
 
+def test_contexts_of_a_common_line_are_dealt_out(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    line, noise = "All rights reserved. " * 3, lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    shared = noise(190) + line + noise(190)
+    texts = [noise(500) + (shared if k % 20 == 3 else line) + noise(500) for k in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "MOST_CONTEXTS", 8)
+    contexts = spark.createDataFrame([(1, hash((k, "x")), (k, 0, 0)) for k in range(800)], "gram long, context long, one struct<doc_id: long, first: long, last: long>")
+    assert max(r["count"] for r in repeated_passages._grouped(contexts).groupBy("group").count().collect()) < 40
+    count = Counter(t[s : s + 400] for t in texts for s in range(len(t) - 399))
+    found = {r.doc_id: {s for a, b in r.spans for s in range(a, b - 399)} for r in repeated_passages.repeated_spans(spark, docs).collect()}
+    assert found == {k: own for k, t in enumerate(texts) if (own := {s for s in range(len(t) - 399) if count[t[s : s + 400]] > 1})}
+    assert len(found) == 6
+
+
 def test_likelihoods(spark, folder, texts):
     tokens = {k: [*words(lowered(t)), None] for k, t in texts.items()}
     counts = Counter(w for k, own in tokens.items() if zlib.crc32(str(k).encode()) % 7 != 2 for w in own)
