@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionspark.llm.exact_duplicates import drop_exact_duplicates
 from regionspark.llm.mixture import mix_documents
@@ -24,13 +25,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return drop_exact_duplicates(docs)
+    """One document of each text, with a ``row_id`` for the next stage, as doc_id can be null or repeated."""
+    return drop_exact_duplicates(docs).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with a similarity of 0.8 or more on five-word shingles."""
-    return drop_near_duplicates(spark, docs)
+    return drop_near_duplicates(spark, docs, "row_id").drop("row_id")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

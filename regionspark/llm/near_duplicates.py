@@ -274,9 +274,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), 4, 85, 100)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id."""
-    found = near_duplicates(spark, docs)
-    dropped = materialize(spark, found.where("doc_id != component_id").select("doc_id"), "dropped")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, row_id: str = "doc_id") -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest ``row_id``.
+
+    That column must be unique, never null, and the same each time ``docs`` is read.
+    """
+    found = near_duplicates(spark, docs.select(F.col(row_id).alias("doc_id"), "text"))
+    dropped = materialize(spark, found.where("doc_id != component_id").select(F.col("doc_id").alias(row_id)), "dropped")
     few = dropped.count() <= MOST_BROADCAST
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(F.broadcast(dropped) if few else dropped, row_id, "left_anti").select(*docs.columns)

@@ -11,8 +11,10 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regionspark.llm import exact_duplicates, language, language_model, mixture, near_duplicates, nearest, packing, quality, repeated_passages, shards
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -157,6 +159,15 @@ def test_near_duplicates(spark, folder, texts):
     assert {k: tuple(found[k]) for k in sets} == {k: (k, len(s), root[k]) for k, s in sets.items()}
 
 
+def test_near_copies_with_repeated_or_missing_ids(spark, tmp_path):
+    text, other = (" ".join(f"{word}{k}" for k in range(60)) for word in ("tree", "lake"))
+    rows = [(1, text), (2, text + " end"), (2, other), (None, text + " stop"), (None, "short and alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("a"), "n_chars": F.length("text")})
+    corpus_pipeline.drop_copies(spark, docs, "").write.parquet(f"{tmp_path}/once")
+    kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{tmp_path}/once"), "").collect()]
+    assert len(kept) == 3 and {other, "short and alone"} < set(kept)
+
+
 def test_repeated_passages(spark, folder, texts):
     data = {k: t.encode() for k, t in texts.items()}
     count = Counter(d[s : s + 400] for d in data.values() for s in range(len(d) - 399))
