@@ -31,8 +31,13 @@ LEAST = 32
 
 
 def _kept(hashes: np.ndarray) -> np.ndarray:
-    """The part of sorted hashes that a fingerprint keeps."""
-    return hashes[: max(int(np.searchsorted(hashes, LIMIT)), LEAST)]
+    """Those of a text's hashes that its fingerprint keeps, each once and in rising order."""
+    reach = LIMIT
+    while True:
+        lowest = np.unique(hashes[hashes < reach])
+        if len(lowest) >= LEAST or reach >= 1 << BITS:
+            return lowest if reach == LIMIT else lowest[:LEAST]
+        reach *= 4
 
 
 def sketch(text: bytes) -> np.ndarray:
@@ -46,13 +51,13 @@ def sketch(text: bytes) -> np.ndarray:
         size = min(SHINGLE, len(piece) - 1)
         starts, ends = piece[:-size] - piece[0], piece[size:] - piece[0]
         hashes = ByteHashes(data[piece[0] : piece[-1]]).of(starts, ends) >> np.uint64(64 - BITS)
-        kept = merge(kept, np.unique(hashes))
+        kept = merge(kept, _kept(hashes)) if first else _kept(hashes)
     return kept
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of two texts taken together, from their sketches."""
-    return _kept(np.union1d(a, b)) if len(a) else _kept(b)
+    return _kept(np.concatenate([a, b]))
 
 
 def _complete_below(hashes: np.ndarray) -> int:
