@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from .. import KEY
 from ..errors import EmptyResultError, TargetLabelError
 from ..functions.labels import is_autosome
-from .matrix import RegionMatrix, array_mean, count_null
+from ..functions.text import computed_once
+from .matrix import LEVELS, RegionMatrix, array_mean, count_null
 
 DEFAULT_TARGET = "placenta"
 DEFAULT_MAX_MISSING = 0.1
@@ -104,6 +105,38 @@ def select_markers(m: RegionMatrix, target: str = DEFAULT_TARGET, threshold: flo
     return m.with_rows(m.rows.filter(F.coalesce(diff > F.lit(threshold), F.lit(False))))
 
 
+def every_label_contrast(m: RegionMatrix, max_missing: float = DEFAULT_MAX_MISSING, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Markers of every label against all other samples: ``label``, the key, both means, ``diff`` and ``direction``.
+
+    One pass over a region's levels keeps each label's sum, number of values and
+    number of missing ones; the rest's mean comes from the other labels' sums.
+    """
+    schema = "label string, chrom string, region_start long, region_end long, target_mean double, rest_mean double, diff double, direction string"
+    if len(set(m.labels)) < 2:
+        return m.spark.createDataFrame([], schema)
+    m, spans = m.by_label()
+
+    def tally(span: Column) -> Column:
+        values = F.array_compact(F.slice(LEVELS, span.first, span.n))
+        total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+        return F.struct(span.label.alias("label"), span.n.alias("n"), F.size(values).alias("found"), total.alias("total"))
+
+    def against_rest(own: Column) -> Column:
+        zero = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("found"))
+        others = F.filter("_tallies", lambda other: other.label != own.label)
+        rest = F.aggregate(others, zero, lambda acc, x: F.struct((acc.total + x.total).alias("total"), (acc.found + x.found).alias("found")))
+        return F.struct(own.alias("own"), rest.alias("rest"))
+
+    tallies = computed_once(m.rows.select(*KEY, LEVELS), _tallies=F.transform(spans, tally))
+    sides = tallies.select(*KEY, F.inline(F.transform("_tallies", against_rest)))
+    means = sides.where((F.col("own.n") - F.col("own.found")) / F.col("own.n") <= max_missing).select(
+        F.col("own.label").alias("label"), *KEY,
+        F.try_divide("own.total", "own.found").alias("target_mean"), F.try_divide("rest.total", "rest.found").alias("rest_mean"),
+    )
+    direction = F.when(F.col("target_mean") > F.col("rest_mean"), "hyper").otherwise("hypo")
+    return means.select("*", F.abs(F.col("target_mean") - F.col("rest_mean")).alias("diff"), direction.alias("direction")).where(F.col("diff") > threshold)
+
+
 def filter_summary(m: RegionMatrix, target: str = DEFAULT_TARGET, max_missing: float = DEFAULT_MAX_MISSING,
                    drop=DEFAULT_DROP, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Regions and samples left after each stage: matrix, autosomes, missingness, drop_labels, contrast.

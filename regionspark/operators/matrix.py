@@ -12,6 +12,7 @@ per cell) and the wide form are plain projections of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,9 @@ from ..store import materialize
 
 LEVELS = "levels"
 
+#: Samples whose levels are gathered by one aggregation; more samples make more rows, not a wider plan.
+BLOCK_SAMPLES = 64
+
 
 def label_samples(spark: SparkSession, names) -> list[tuple[str, str]]:
     """``(name, label)`` for each name, labels computed by the Spark label rule."""
@@ -38,12 +42,33 @@ def label_samples(spark: SparkSession, names) -> list[tuple[str, str]]:
     return [(n, labels[i]) for i, n in enumerate(names)]
 
 
-def _check_names(names) -> None:
-    if len(set(names)) != len(names):
-        raise SampleNameError("sample names repeat")
-    lower = [n.lower() for n in names]
-    if len(set(lower)) != len(lower):
-        raise SampleNameError("sample names collide ignoring case")
+def distinct_columns(names) -> list[str]:
+    """The names, with a number after each that equals an earlier one but for case, as Spark's columns do not tell these apart."""
+    taken, out = {k.lower() for k in KEY}, []
+    for name in names:
+        unique, k = name, 2
+        while unique.lower() in taken:
+            unique, k = f"{name} ({k})", k + 1
+        taken.add(unique.lower())
+        out.append(unique)
+    return out
+
+
+def _gathered(cells: DataFrame, value: Callable[[int], Column], n: int) -> DataFrame:
+    """``KEY, levels``: rows of ``KEY, _block`` joined into one array of ``n`` levels per region.
+
+    ``value`` gives the level that a row holds for each place in its block, or
+    null.  Where several rows have one, the largest stays.
+    """
+    blocks = -(-n // BLOCK_SAMPLES)
+    places = F.array(*[F.max(value(i)) for i in range(min(n, BLOCK_SAMPLES))])
+    if blocks == 1:
+        return cells.groupBy(*KEY).agg(places.alias(LEVELS))
+    parts = cells.repartition(*KEY).groupBy(*KEY, "_block").agg(places.alias("_levels"))
+    found = parts.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("_block", "_levels"))).alias("_parts"))
+    missing = F.array_repeat(F.lit(None).cast("double"), BLOCK_SAMPLES)
+    levels = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.coalesce(F.try_element_at("_parts", b), missing)))
+    return found.select(*KEY, F.slice(levels, 1, n).alias(LEVELS))
 
 
 @dataclass(frozen=True)
@@ -62,14 +87,16 @@ class RegionMatrix:
         """
         spark = wide.sparkSession
         sample_cols = [c for c in wide.columns if c not in MATRIX_KEY_COLUMNS]
-        agg = [F.max(nan_to_null(F.col(f"`{c}`").cast("double"))).alias(c) for c in sample_cols]
-        if agg:
-            grouped = wide.groupBy(*KEY).agg(*agg)
-            levels = F.array(*[F.col(f"`{c}`") for c in sample_cols])
+        if sample_cols:
+            values = [nan_to_null(F.col(f"`{c}`").cast("double")) for c in sample_cols]
+            blocks = [F.array(*values[k : k + BLOCK_SAMPLES]) for k in range(0, len(values), BLOCK_SAMPLES)]
+            if len(blocks) == 1:
+                cells = wide.select(*KEY, blocks[0].alias("_values"))
+            else:
+                cells = wide.select(*KEY, F.posexplode(F.array(*blocks)).alias("_block", "_values"))
+            rows = _gathered(cells, lambda i: F.get("_values", F.lit(i)), len(values))
         else:
-            grouped = wide.select(*KEY).distinct()
-            levels = F.array().cast(T.ArrayType(T.DoubleType()))
-        rows = grouped.select(*KEY, levels.alias(LEVELS))
+            rows = wide.select(*KEY).distinct().select(*KEY, F.array().cast(T.ArrayType(T.DoubleType())).alias(LEVELS))
         pairs = label_samples(spark, sample_cols)
         return RegionMatrix(rows, tuple(n for n, _ in pairs), tuple(l for _, l in pairs))
 
@@ -90,10 +117,13 @@ class RegionMatrix:
         if not samples:
             return RegionMatrix(region_keys.select(*KEY, F.array().cast(T.ArrayType(T.DoubleType())).alias(LEVELS)), (), ())
         places = spark.createDataFrame(list(enumerate(samples)), "_pos int, sample_name string")
-        placed = levels.join(F.broadcast(places), "sample_name")
-        per_region = placed.groupBy(*KEY).pivot("_pos", list(range(len(samples)))).agg(F.max(nan_to_null(F.col("level"))))
-        cells = F.array(*[F.col(f"`{i}`") for i in range(len(samples))]).cast(T.ArrayType(T.DoubleType()))
-        rows = region_keys.select(*KEY).join(per_region, list(KEY), "left").select(*KEY, cells.alias(LEVELS))
+        placed = levels.join(F.broadcast(places), "sample_name").select(
+            *KEY, F.expr(f"_pos div {BLOCK_SAMPLES}").cast("int").alias("_block"), (F.col("_pos") % BLOCK_SAMPLES).alias("_place"),
+            nan_to_null(F.col("level")).alias("_level"),
+        )
+        per_region = _gathered(placed, lambda i: F.when(F.col("_place") == i, F.col("_level")), len(samples))
+        none = F.array_repeat(F.lit(None).cast("double"), len(samples))
+        rows = region_keys.select(*KEY).join(per_region, list(KEY), "left").select(*KEY, F.coalesce(LEVELS, none).alias(LEVELS))
         pairs = label_samples(spark, samples)
         return RegionMatrix(rows, tuple(samples), tuple(l for _, l in pairs))
 
@@ -118,9 +148,8 @@ class RegionMatrix:
         return self.rows.select(*KEY, F.inline(z)).select(*KEY, "sample_name", "label", "level")
 
     def wide(self) -> DataFrame:
-        """Wide form: the key, then one column per sample."""
-        _check_names(self.samples)
-        return self.rows.select(*KEY, *[F.col(LEVELS)[i].alias(s) for i, s in enumerate(self.samples)])
+        """Wide form: the key, then one column per sample, named by :func:`distinct_columns`."""
+        return self.rows.select(*KEY, *[F.col(LEVELS)[i].alias(s) for i, s in enumerate(distinct_columns(self.samples))])
 
     def region_keys(self) -> DataFrame:
         return self.rows.select(*KEY)
@@ -162,6 +191,20 @@ class RegionMatrix:
     def target_positions(self, target: str) -> list[int]:
         return self.positions(lambda l: l == target)
 
+    def by_label(self) -> tuple["RegionMatrix", Column]:
+        """The matrix with its samples in label order, and an array with ``label, first, n`` of each label's stretch of samples.
+
+        The array is one constant, so expressions over it do not grow with labels or samples.
+        """
+        order = sorted(range(len(self.samples)), key=lambda i: (self.labels[i], i))
+        names = [self.labels[i] for i in order]
+        labels = sorted(set(names))
+        columns = [F.lit(v) for v in (labels, [names.index(l) + 1 for l in labels], [names.count(l) for l in labels])]
+        spans = F.arrays_zip(*[c.alias(name) for c, name in zip(columns, ("label", "first", "n"))])
+        sorted_levels = F.transform(F.lit(order), lambda i: F.get(LEVELS, i))
+        m = RegionMatrix(self.rows.select(*KEY, sorted_levels.alias(LEVELS)), tuple(self.samples[i] for i in order), tuple(names))
+        return m, spans
+
     def require_target(self, target: str) -> list[int]:
         idx = self.target_positions(target)
         if not idx:

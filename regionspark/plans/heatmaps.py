@@ -22,7 +22,8 @@ from ..sources.bedgraph import parsed_lines
 from ..sources.regions import read_regions
 from ..sources.sheet import sample_name_conflicts as name_conflicts
 from . import inputs
-from .matrices import grid_of, prepared_matrix
+from ..operators.matrix import RegionMatrix
+from .matrices import existing_matrix, grid_of, prepared_matrix
 from .sites import on_one_scale, rate_scales
 
 
@@ -54,8 +55,7 @@ def region_distances(spark: SparkSession, base: str) -> DataFrame:
 
 def average_linkage_merges(spark: SparkSession, base: str) -> DataFrame:
     """The UPGMA dendrogram of the prepared regions."""
-    v = materialize(spark, region_vectors(spark, base), "region-vectors")
-    return average_linkage(distances_of(v), v.count())
+    return average_linkage(region_vectors(spark, base))
 
 
 def dendrogram_leaf_order(spark: SparkSession, base: str) -> DataFrame:
@@ -70,19 +70,34 @@ def _write_layout(spark: SparkSession, h: Heatmap, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/tiles")
 
 
+def matrix_heatmap(m: RegionMatrix, out: str, threshold: float | None = None, target: str = DEFAULT_TARGET,
+                   max_missing: float = DEFAULT_MAX_MISSING, drop=DEFAULT_DROP, bed: str | None = None) -> DataFrame:
+    """Heatmap tiles of any matrix under the given filter settings, written under ``out`` with separators and anchors.
+
+    With a ``threshold`` only regions whose contrast exceeds it are drawn, and
+    they are also written as BED, to ``bed`` or under ``out``.
+    """
+    p = prepare(m, target, max_missing, drop).matrix
+    if threshold is not None:
+        p = select_markers(p, target, threshold)
+        write_bed(p.region_keys(), bed or f"{out}/markers.bed")
+    return _write_layout(m.spark, heatmap(p), out)
+
+
 def heatmap_from_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Tiles of the default heatmap of the existing matrix; separators and anchors written beside them."""
-    h = heatmap(prepared_matrix(spark, base))
-    return _write_layout(spark, h, scratch_path(spark, "heatmap_from_matrix"))
+    return matrix_heatmap(existing_matrix(spark, base), scratch_path(spark, "heatmap_from_matrix"))
 
 
 def marker_heatmap_from_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Tiles of the heatmap of marker regions only; the markers are written as BED."""
-    p = prepared_matrix(spark, base)
-    markers = select_markers(p, DEFAULT_TARGET, DEFAULT_THRESHOLD)
-    out = scratch_path(spark, "marker_heatmap_from_matrix")
-    write_bed(markers.region_keys(), f"{out}/markers.bed")
-    return _write_layout(spark, heatmap(markers), out)
+    return matrix_heatmap(existing_matrix(spark, base), scratch_path(spark, "marker_heatmap_from_matrix"), DEFAULT_THRESHOLD)
+
+
+def heatmap_from_matrix_settings(spark: SparkSession, base: str) -> DataFrame:
+    """The heatmap of liver markers: looser filters, and samples of fetal tissue and of anything from the cord left out."""
+    out = scratch_path(spark, "heatmap_from_matrix_settings")
+    return matrix_heatmap(existing_matrix(spark, base), out, 0.3, "liver", 0.5, ("fetal", "^cord"))
 
 
 def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: float | None = None,
@@ -120,11 +135,7 @@ def workflow(spark: SparkSession, base: str, mode: str = "rate", threshold: floa
     write_table(level_manifest(spark, f"{out}/levels"), f"{out}/manifest")
     m = grid_of(spark, base, levels)
     write_matrix(m, f"{out}/matrix.tsv")
-    p = prepare(m, target, max_missing, drop).matrix
-    if threshold is not None:
-        p = select_markers(p, target, threshold)
-        write_bed(p.region_keys(), f"{out}/markers.bed")
-    return _write_layout(spark, heatmap(p), f"{out}/layout")
+    return matrix_heatmap(m, f"{out}/layout", threshold, target, max_missing, drop, f"{out}/markers.bed")
 
 
 def heatmap_workflow(spark: SparkSession, base: str) -> DataFrame:

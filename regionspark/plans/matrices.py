@@ -14,13 +14,14 @@ from ..operators.markers import (
     DEFAULT_MAX_MISSING,
     DEFAULT_TARGET,
     DEFAULT_THRESHOLD,
+    every_label_contrast,
     filter_summary,
     prepare,
     select_markers,
 )
 from ..operators.markers import target_contrast as contrast
 from ..operators.markers import target_missingness as missingness
-from ..operators.matrix import LEVELS, RegionMatrix, array_mean, array_spread, count_null
+from ..operators.matrix import LEVELS, RegionMatrix, array_spread
 from ..session import scratch_path
 from ..sinks.files import write_bed, write_matrix, write_table
 from ..sources import level_files as L
@@ -115,34 +116,7 @@ def filter_stage_summary(spark: SparkSession, base: str) -> DataFrame:
 def markers_per_tissue(spark: SparkSession, base: str, drop=DEFAULT_DROP, max_missing: float = DEFAULT_MAX_MISSING,
                        threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One-versus-rest markers for every tissue label in turn, in one pass over the regions."""
-    m = existing_matrix(spark, base).keep_autosomes()
-    kept = m.drop_labels(drop)
-    keep_idx = [m.samples.index(s) for s in kept.samples]
-    targets = sorted({m.labels[i] for i in keep_idx})
-    per_target = []
-    for t in targets:
-        t_idx = [i for i in keep_idx if m.labels[i] == t]
-        r_idx = [i for i in keep_idx if m.labels[i] != t]
-        if not r_idx:
-            continue
-        frac = count_null(m.values_at(t_idx)) / F.lit(float(len(t_idx)))
-        per_target.append(
-            F.struct(
-                F.lit(t).alias("label"),
-                frac.alias("frac"),
-                array_mean(m.values_at(t_idx)).alias("target_mean"),
-                array_mean(m.values_at(r_idx)).alias("rest_mean"),
-            )
-        )
-    if not per_target:
-        schema = "label string, chrom string, region_start long, region_end long, target_mean double, rest_mean double, diff double, direction string"
-        return spark.createDataFrame([], schema)
-    exploded = m.rows.select(*KEY, F.inline(F.array(*per_target)))
-    diff = F.abs(F.col("target_mean") - F.col("rest_mean"))
-    return exploded.filter((F.col("frac") <= F.lit(max_missing)) & (diff > F.lit(threshold))).select(
-        "label", *KEY, "target_mean", "rest_mean", diff.alias("diff"),
-        F.when(F.col("target_mean") > F.col("rest_mean"), F.lit("hyper")).otherwise(F.lit("hypo")).alias("direction"),
-    )
+    return every_label_contrast(existing_matrix(spark, base).keep_autosomes().drop_labels(drop), max_missing, threshold)
 
 
 def marker_counts_by_threshold(spark: SparkSession, base: str, thresholds=THRESHOLDS) -> DataFrame:
@@ -198,15 +172,12 @@ def tissue_level_spread(spark: SparkSession, base: str) -> DataFrame:
     the region rows.
     """
     m = existing_matrix(spark, base)
-    labels = sorted(set(m.labels))
-    if not labels:
+    if not m.samples:
         return spark.createDataFrame([], "chrom string, region_start long, region_end long, label string, n_samples long, n_values long, min_level double, max_level double, mean_level double, sd_level double")
-    per_label = []
-    for lab in labels:
-        idx = [i for i, l in enumerate(m.labels) if l == lab]
-        s = array_spread(m.values_at(idx))
-        per_label.append(F.struct(F.lit(lab).alias("label"), F.lit(len(idx)).cast("long").alias("n_samples"), s.alias("s")))
-    rows = m.rows.select(*KEY, F.inline(F.array(*per_label)))
+    m, spans = m.by_label()
+    spread = F.transform(spans, lambda s: F.struct(
+        s.label.alias("label"), s.n.cast("long").alias("n_samples"), array_spread(F.slice(LEVELS, s.first, s.n)).alias("s")))
+    rows = m.rows.select(*KEY, F.inline(spread))
     return rows.select(*KEY, "label", "n_samples", "s.n_values", "s.min_level", "s.max_level", "s.mean_level", "s.sd_level")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regionspark.errors import EmptyResultError, TargetLabelError
 from regionspark.operators.levels import region_levels
-from regionspark.operators.markers import filter_summary, prepare, select_markers, target_contrast, target_missingness
+from regionspark.operators.markers import every_label_contrast, filter_by_missingness, filter_summary, prepare, select_markers, target_contrast, target_missingness
 from regionspark.operators.matrix import RegionMatrix
 
 REGIONS = [("chr1", 100, 200), ("chr1", 150, 300), ("chr2", 0, 100), ("chr10", 500, 600), ("chrX", 100, 200), ("chr3", 100, 200)]
@@ -132,3 +132,46 @@ def test_upsert_replaces_whole_samples_and_is_idempotent(spark):
     expect = sorted([("a_1", "chr1", 0, 10, 0.9, "new"), ("b_1", "chr1", 0, 10, 0.3, "b")])
     assert sorted(tuple(r) for r in once.collect()) == expect
     assert sorted(tuple(r) for r in twice.collect()) == expect
+
+
+def many_samples(n):
+    """Invented names, three of them equal but for case, and a level for two of three cells."""
+    names = [f"tissue{i % 5}_{i}" for i in range(n - 3)] + ["lung_1", "LUNG_1", "Lung_1"]
+    cells = {("chr1", 10 * r, 10 * r + 5): [((7 * i + r) % 10) / 10 if (i + r) % 3 else None for i in range(n)] for r in range(4)}
+    return names, cells
+
+
+def test_more_samples_than_one_block(spark):
+    names, cells = many_samples(150)
+    rows = [(names[i], *key, v) for key, values in cells.items() for i, v in enumerate(values)]
+    levels = spark.createDataFrame([*rows, *[(s, c, a, b, -1.0) for s, c, a, b, _ in rows[:200]]], "sample_name string, chrom string, region_start long, region_end long, level double")
+    keys = spark.createDataFrame([*cells, ("chr9", 1, 2)], "chrom string, region_start long, region_end long")
+    m = RegionMatrix.from_levels(levels.where("sample_name != 'LUNG_1'"), keys, names)
+    found = {tuple(r)[:3]: r.levels for r in m.rows.collect()}
+    assert found.pop(("chr9", 1, 2)) == [None] * 150
+    low = {(s, c, a, b) for s, c, a, b, _ in rows[:200]}
+    for key, values in cells.items():
+        expected = [None if n == "LUNG_1" else -1.0 if v is None and (n, *key) in low else v for n, v in zip(names, values)]
+        assert found[key] == expected
+    aggregate = m.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert aggregate.count("max(") < 150
+
+    wide = m.wide()
+    assert wide.columns[-3:] == ["lung_1", "LUNG_1 (2)", "Lung_1 (3)"]
+    back = RegionMatrix.from_wide(wide.union(wide.limit(1)))
+    assert {tuple(r)[:3]: r.levels for r in back.rows.collect()} == found | {("chr9", 1, 2): [None] * 150}
+
+
+def test_every_label_against_the_rest_matches_one_target_at_a_time(spark):
+    names, cells = many_samples(40)
+    rows = [(*key, *values) for key, values in cells.items()]
+    columns = ", ".join(f"`{n}_{i}` double" for i, n in enumerate(names))
+    m = RegionMatrix.from_wide(spark.createDataFrame(rows, f"chrom string, region_start long, region_end long, {columns}"))
+    found = {(r.label, r.region_start): (r.target_mean, r.rest_mean, r.direction) for r in every_label_contrast(m, 0.4, 0.02).collect()}
+    expected = {}
+    for label in sorted(set(m.labels)):
+        kept = filter_by_missingness(m, label, 0.4)
+        for r in target_contrast(kept, label, 0.02).where("is_marker").collect():
+            expected[label, r.region_start] = (pytest.approx(r.target_mean), pytest.approx(r.rest_mean), "hyper" if r.target_mean > r.rest_mean else "hypo")
+    assert found == expected and len(found) > 5
+    assert every_label_contrast(m.select_samples([0])).count() == 0

@@ -98,3 +98,22 @@ def test_few_regions_leave_sites_unshuffled(spark, capsys):
     overlap_join(sites, regions).explain()
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_many_regions_drop_far_sites_before_the_shuffle(spark, monkeypatch):
+    """With too many region bins to broadcast, the result is the same and only sites near a region go on."""
+    from regionspark.operators import overlap
+
+    rng = random.Random(3)
+    regions = [(f"chr{j % 2}", s, s + rng.choice([0, 1, 60, 900]), j) for j in range(60) for s in [rng.randrange(0, 200_000)]]
+    sites = [(f"chr{i % 2}", s, s + rng.choice([0, 1, 2, 64, 65, 700]), i) for i in range(3000) for s in [rng.randrange(0, 200_000)]]
+    sites += [(c, s + d, s + d + n, 3000) for c, s, e, _ in regions for d in (-64, -2, -1, 0) for n in (1, 2, 64) if s + d >= 0]
+    kept = []
+    filtered = overlap.near_regions
+    monkeypatch.setattr(overlap, "BROADCAST_BINS", 0)
+    monkeypatch.setattr(overlap, "near_regions", lambda *args: kept.append(filtered(*args)) or kept[-1])
+    expected = brute(sites, regions)
+    for width in (100, 4096):
+        assert run(spark, sites, regions, width) == expected
+    short = kept[-1].where("site_end - site_start <= 2")
+    assert len({i for i, _ in expected}) <= kept[-1].count() and short.where("sid < 3000").count() < 900

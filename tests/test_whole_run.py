@@ -72,6 +72,16 @@ def test_run_with_own_settings(spark, study):
     assert {(c, a) for _, c, a in got} == {("chr1", 100), ("chr1", 300)}
 
 
+def test_heatmap_of_a_matrix_with_own_settings(spark, study, tmp_path):
+    m = matrices.existing_matrix(spark, study)
+    got = tiles(heatmaps.matrix_heatmap(m, str(tmp_path), 0.1, "skin", 0.5, ("_none",)))
+    assert {(r.row_pos, s) for (s, _, _), r in got.items()} == set(enumerate(["placenta_8", "placenta_9", "skin_1", "skin_9"]))
+    assert {a for _, _, a in got} == {100, 300}  # the third region's means are both 0.6
+    assert "".join(open(p).read() for p in sorted(glob.glob(f"{tmp_path}/markers.bed/part-*"))) == "chr1\t100\t200\nchr1\t300\t400\n"
+    assert {a for _, _, a in tiles(heatmaps.matrix_heatmap(m, str(tmp_path), None, "skin", 0.4))} == {100, 300}
+    assert {a for _, _, a in tiles(heatmaps.matrix_heatmap(m, str(tmp_path), None, "skin", 0.5))} == {100, 300, 500}
+
+
 def test_markers_from_raw_lines(spark, study):
     # liver_2's percentages pull the rest's mean over region 2 up to 34, and that over region 3 to 17.
     assert sorted(r.region_start for r in matrices.sites_to_marker_bed(spark, study).collect()) == [100, 100, 300]
