@@ -3,9 +3,9 @@
 Each of several curves orders the vectors by another random projection to a few
 dimensions.  A curve is cut into ranges of about equal size; a query is compared
 exactly with the vectors in its own range and the two beside it, and the best of
-all curves are merged.  Vectors of different length are first given one more
-component that makes them equally long, so that a large inner product means a
-small distance.
+all curves are merged.  Vectors are searched in bands of similar length.  Those
+of a band are first given one more component that makes them equally long, so
+that a large inner product means a small distance.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from .hilbert import hilbert_keys
 #: Curves, ranges in each, and the projection: dimensions, bits for each, and its seed.
 CURVES = 12
 RANGES = 20
+#: A band of up to so many vectors is one range, so a query is compared with all of them.
+WHOLE_BAND = 2000
 DIMENSIONS, BITS, SEED = 4, 8, 11
 #: Vectors compared in one task; a range with more is dealt out to several.
 MOST_ROWS = 20_000
@@ -42,17 +44,18 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
 
 
-def _on_curves(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
-    """curve, key, vec_id, embedding and is_query: every vector's place on every curve."""
+def _on_curves(batches: Iterator[pa.RecordBatch], longest: dict[int, float]) -> Iterator[pa.RecordBatch]:
+    """curve, band, key, vec_id, embedding and is_query: every vector's place on every curve, by the greatest length in its band."""
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = _matrix(batch["embedding"])
         length = np.linalg.norm(rows, axis=1)
         query = batch["is_query"].to_numpy(zero_copy_only=False)
-        # A query points in its own direction; a vector shorter than the longest has the rest in the new component.
-        added = np.where(query, 0, np.sqrt(np.maximum(1 - (length / longest) ** 2, 0)))
-        unit = np.column_stack([rows / np.where(query, length, longest)[:, None], added])
+        # A query points in its own direction; a vector shorter than its band's longest has the rest in the new component.
+        scale = np.where(query, length, [longest[band] for band in batch["band"].to_pylist()])
+        added = np.sqrt(np.maximum(1 - (length / scale) ** 2, 0))
+        unit = np.column_stack([rows / scale[:, None], added])
         rng = np.random.default_rng(SEED)
         for curve in range(CURVES):
             turn = np.linalg.qr(rng.standard_normal((unit.shape[1], unit.shape[1])))[0][:, :DIMENSIONS]
@@ -60,8 +63,8 @@ def _on_curves(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa
             # Most components of a random projection are within three standard deviations.
             spread = (unit @ turn) * np.sqrt(unit.shape[1]) / 6 + 0.5 + (shift - 0.5) / 8
             cells = np.clip(spread * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64)
-            columns = [pa.array(np.full(len(rows), curve, np.int32)), pa.array(hilbert_keys(cells, BITS)), batch["vec_id"], batch["embedding"], batch["is_query"]]
-            yield pa.RecordBatch.from_arrays(columns, ["curve", "key", "vec_id", "embedding", "is_query"])
+            columns = [pa.array(np.full(len(rows), curve, np.int32)), batch["band"], pa.array(hilbert_keys(cells, BITS)), batch["vec_id"], batch["embedding"], batch["is_query"]]
+            yield pa.RecordBatch.from_arrays(columns, ["curve", "band", "key", "vec_id", "embedding", "is_query"])
 
 
 def _nearest_in_group(group: pa.Table, k: int) -> pa.Table:
@@ -88,22 +91,29 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     """query_id, rank (from 1), vec_id and score: for each query the ``k`` nearest other vectors found.
 
     ``vectors`` has a unique vec_id and an embedding, all of one dimension.
-    Vectors that are null, zero or not finite take no part.
+    Vectors that are null, zero or not finite take no part, and an empty table
+    gives an empty result.  Other columns are not read.
     """
     rows = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding", is_query.alias("is_query"))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    n, longest = rows.agg(F.count("*"), F.max(norm)).first()
+    # Lengths in a band differ by a factor of two at most; equal ones near 1 share a band.
+    rows = rows.withColumn("band", F.floor(F.log2(norm) + 0.5).cast("int"))
+    bands = {r.band: r for r in rows.groupBy("band").agg(F.count("*").alias("n"), F.max(norm).alias("longest")).collect()}
+    n, longest = sum(r.n for r in bands.values()), {band: r.longest for band, r in bands.items()}
     both = rows.withColumn("is_query", F.lit(False)).union(rows.where("is_query"))
-    placed = both.mapInArrow(lambda b: _on_curves(b, longest or 1.0), "curve int, key long, vec_id long, embedding array<float>, is_query boolean")
+    placed = both.mapInArrow(lambda b: _on_curves(b, longest), "curve int, band int, key long, vec_id long, embedding array<float>, is_query boolean")
     placed = materialize(spark, placed, "curves")
 
-    cuts = placed.where("not is_query").groupBy("curve").agg(F.array_distinct(F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 10_000)).alias("cuts"))
-    ranged = placed.join(F.broadcast(cuts), "curve").withColumn("range", F.size(F.filter("cuts", lambda cut: cut <= F.col("key"))))
+    inner = F.array_distinct(F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 10_000))
+    cuts = placed.where("not is_query").groupBy("curve", "band").agg(F.when(F.count("*") > WHOLE_BAND, inner).otherwise(F.array().cast("array<long>")).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda cut: cut <= F.col("key")))
+    known = placed.where("not is_query").join(F.broadcast(cuts), ["curve", "band"]).withColumn("range", place)
+    asked = placed.where("is_query").drop("band").join(F.broadcast(cuts), "curve").withColumn("range", place)  # a query looks into every band
     parts = max(1, -(-n // (RANGES * MOST_ROWS)))
-    known = ranged.where("not is_query").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    asked = ranged.where("is_query").withColumn("range", F.explode(F.array(*[F.col("range") + d for d in (-1, 0, 1)])))
+    known = known.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+    asked = asked.withColumn("range", F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.size("cuts")))))
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    grouped = known.unionByName(asked).select("curve", "range", "part", "vec_id", "embedding", "is_query").groupBy("curve", "range", "part")
+    grouped = known.unionByName(asked).select("curve", "band", "range", "part", "vec_id", "embedding", "is_query").groupBy("curve", "band", "range", "part")
     found = grouped.applyInArrow(lambda group: _nearest_in_group(group, k), "query_id long, vec_id long, score double").distinct()
     ranked = found.withColumn("rank", F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
