@@ -34,6 +34,8 @@ MOST_BROADCAST = 2_000_000
 CLOSEST_ROUNDS = 1
 #: Sets of one signature compared with each other at a time.
 BLOCK = 1024
+#: Words of sketches compared at a time: 16 MB.
+COMPARED_WORDS = 1 << 21
 
 
 def _distinct_shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +133,12 @@ def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a[:, None, :] ^ b[None, :, :]).sum(axis=2, dtype=np.int64)
+    """How many bits differ between each row of ``a`` and each of ``b``, a few rows at a time, as sketches of long texts are wide."""
+    out = np.empty((len(a), len(b)), np.int64)
+    strip = max(1, COMPARED_WORDS // max(b.size, 1))
+    for k in range(0, len(a), strip):
+        out[k : k + strip] = np.bitwise_count(a[k : k + strip, None, :] ^ b[None, :, :]).sum(axis=2, dtype=np.int64)
+    return out
 
 
 def _open_pairs(batches: Iterator[pa.RecordBatch], least: int, of: int, closest: bool) -> Iterator[pa.RecordBatch]:
