@@ -170,7 +170,9 @@ def _overlap_files(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _coverage(spark: SparkSession, base: str):
+    """Parsed sites, their overlaps with regions, and each (sample, region)'s level; lines are parsed once."""
     sites = B.rate_sites(inputs.current_lines(spark, base))
+    sites = materialize(spark, sites.select("sample_name", "line_no", "chrom", "site_start", "site_end", "rate"), "coverage-sites")
     ov = overlap_join(sites, inputs.keys(spark, base))
     per_level = ov.groupBy("sample_name", *KEY).agg(F.avg("rate").alias("level"), F.count("*").alias("n_lines"))
     return sites, ov, per_level
@@ -207,43 +209,50 @@ def region_coverage_qc(spark: SparkSession, base: str, target: str = "placenta")
     )
 
 
-def upsert_levels(stored: DataFrame, batch_levels: DataFrame, batch_samples: DataFrame) -> DataFrame:
-    """Replace every stored row of the batch's samples by the batch's rows.
+STORED_LEVELS = "chrom string, region_start long, region_end long, level double, bedgraph_file_path string, sample_name string"
 
-    Rows of samples in ``batch_samples`` are removed even where the new file
-    reaches fewer regions; applying the same batch twice gives the same table.
+
+def store_levels(path: str, levels: DataFrame, samples: DataFrame) -> None:
+    """Put the levels of some samples into the level table at ``path``, in place of all that it holds of them.
+
+    The table has one folder per sample and only those of ``samples`` are
+    written.  A sample without levels leaves a row without a region, so that its
+    earlier levels go too.  Storing the same levels twice changes nothing.
     """
-    names = broadcast_if_small(batch_samples.select("sample_name").distinct())
-    return stored.join(names, "sample_name", "left_anti").unionByName(batch_levels)
+    fields = ("chrom", "region_start", "region_end", "level", "bedgraph_file_path")
+    named = samples.select("sample_name").distinct().join(levels, "sample_name", "left").select(*fields, "sample_name")
+    order = ("sample_name", *KEY)
+    rows = named.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sample_name").parquet(path)
+
+
+def stored_levels(spark: SparkSession, path: str) -> DataFrame:
+    """``sample_name``, the region key, ``level`` and ``bedgraph_file_path`` of a table that :func:`store_levels` wrote."""
+    rows = spark.read.schema(STORED_LEVELS).parquet(path)
+    return rows.where("chrom is not null").select("sample_name", *KEY, "level", "bedgraph_file_path")
 
 
 def resubmission_upsert(spark: SparkSession, base: str) -> DataFrame:
     """A stored level table kept current as sheet rows are applied in submission order.
 
-    Rows are applied in ``(submitted_at, bedgraph_file_path)`` order.  Rows are
-    grouped into generations (a name's first row, its second row, ...); the
-    names within a generation are distinct, so applying a whole generation at
-    once equals applying its rows one by one, and the number of merges is the
-    largest number of submissions of one name.
+    Every listed file is parsed once.  Rows are applied in ``(submitted_at,
+    bedgraph_file_path)`` order, in generations (a name's first row, its second
+    row, ...): the names within one are distinct, so storing a whole generation at
+    once equals storing its rows one by one.
     """
     rows = resolve_sheet(inputs.sheet(spark, base)).select("sample_name", "bedgraph_file_path", "submitted_at")
     w = Window.partitionBy("sample_name").orderBy(F.col("submitted_at").asc_nulls_first(), F.col("bedgraph_file_path").asc())
-    rows = rows.withColumn("generation", F.row_number().over(w))
-    generations = [r[0] for r in rows.select("generation").distinct().orderBy("generation").collect()]
-    schema = "sample_name string, chrom string, region_start long, region_end long, level double, bedgraph_file_path string"
-    root = scratch_path(spark, "resubmission_upsert")
-    stored_path = f"{root}/v0"
-    spark.createDataFrame([], schema).write.parquet(stored_path)
-    lines = inputs.bedgraph_lines(spark, base)
-    keys = inputs.keys(spark, base)
-    for g in generations:
-        batch = rows.filter(F.col("generation") == g).select("sample_name", "bedgraph_file_path")
-        new = region_levels(B.rate_sites(B.sample_lines(lines, batch)), keys, "rate")
-        new = new.join(batch, "sample_name").select("sample_name", *KEY, "level", "bedgraph_file_path")
-        merged = upsert_levels(spark.read.parquet(stored_path), new, batch)
-        stored_path = f"{root}/v{g}"
-        merged.write.parquet(stored_path)
-    return spark.read.parquet(stored_path)
+    rows = materialize(spark, rows.withColumn("generation", F.row_number().over(w)), "submissions")
+    files = rows.select(F.col("bedgraph_file_path").alias("sample_name"), "bedgraph_file_path").distinct()
+    sites = B.rate_sites(B.sample_lines(inputs.bedgraph_lines(spark, base), files))
+    of_file = region_levels(sites, inputs.keys(spark, base), "rate").withColumnRenamed("sample_name", "bedgraph_file_path")
+    of_file = materialize(spark, of_file, "file-levels")
+    path = scratch_path(spark, "resubmission_upsert")
+    store_levels(path, spark.createDataFrame([], STORED_LEVELS), rows.limit(0))
+    for generation, in rows.select("generation").distinct().orderBy("generation").collect():
+        batch = rows.where(F.col("generation") == generation).select("sample_name", "bedgraph_file_path")
+        store_levels(path, of_file.join(broadcast_if_small(batch), "bedgraph_file_path"), batch)
+    return stored_levels(spark, path)
 
 
 def rate_scales(spark: SparkSession, base: str) -> DataFrame:

@@ -53,8 +53,15 @@ def overlap_lines(overlaps: DataFrame, value_parts: int | None = None) -> DataFr
 
 
 def write_overlaps(overlaps: DataFrame, path: str, value_parts: int | None = None) -> None:
-    """One folder of overlap lines per sample."""
-    overlap_lines(overlaps, value_parts).write.mode("overwrite").partitionBy("sample_name").text(path)
+    """One folder of overlap lines per sample, in site order.
+
+    Rows are range-partitioned on sample and position, so the number of files
+    follows the amount of data and not tasks times samples, and a sample with
+    many overlaps is spread over several tasks.
+    """
+    order = ("sample_name", "chrom", "site_start", "site_end", "region_start", "region_end")
+    ordered = overlaps.repartitionByRange(*order).sortWithinPartitions(*order)
+    overlap_lines(ordered, value_parts).write.mode("overwrite").partitionBy("sample_name").text(path)
 
 
 def write_region_levels(levels: DataFrame, path: str) -> None:

@@ -118,20 +118,23 @@ def test_colors(spark):
     assert got == ["#0000FF", "#FFD700", "#FFD700", "#808080", "#0000FF", "#806C7F"]
 
 
-def test_upsert_replaces_whole_samples_and_is_idempotent(spark):
-    from regionspark.plans.sites import upsert_levels
+def test_storing_replaces_whole_samples_and_is_idempotent(spark, tmp_path):
+    from regionspark.plans.sites import store_levels, stored_levels
 
     schema = "sample_name string, chrom string, region_start long, region_end long, level double, bedgraph_file_path string"
+    path = str(tmp_path / "levels")
     stored = spark.createDataFrame(
-        [("a_1", "chr1", 0, 10, 0.1, "old"), ("a_1", "chr1", 20, 30, 0.2, "old"), ("b_1", "chr1", 0, 10, 0.3, "b")], schema
+        [("a_1", "chr1", 0, 10, 0.1, "old"), ("a_1", "chr1", 20, 30, 0.2, "old"), ("b_1", "chr1", 0, 10, 0.3, "b"), ("7", "chr2", 0, 10, None, "n")], schema
     )
+    store_levels(path, stored, stored)
+    untouched = {f: f.stat().st_mtime_ns for f in (tmp_path / "levels" / "sample_name=b_1").iterdir()}
     batch = spark.createDataFrame([("a_1", "chr1", 0, 10, 0.9, "new")], schema)
-    names = spark.createDataFrame([("a_1",), ("c_1",)], "sample_name string")
-    once = upsert_levels(stored, batch, names)
-    twice = upsert_levels(once, batch, names)
-    expect = sorted([("a_1", "chr1", 0, 10, 0.9, "new"), ("b_1", "chr1", 0, 10, 0.3, "b")])
-    assert sorted(tuple(r) for r in once.collect()) == expect
-    assert sorted(tuple(r) for r in twice.collect()) == expect
+    names = spark.createDataFrame([("a_1",), ("c_1",), ("7",)], "sample_name string")
+    for _ in range(2):
+        store_levels(path, batch, names)
+        found = sorted(tuple(r) for r in stored_levels(spark, path).collect())
+        assert found == sorted([("a_1", "chr1", 0, 10, 0.9, "new"), ("b_1", "chr1", 0, 10, 0.3, "b")])
+    assert untouched == {f: f.stat().st_mtime_ns for f in (tmp_path / "levels" / "sample_name=b_1").iterdir()}
 
 
 def many_samples(n):
