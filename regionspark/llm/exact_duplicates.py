@@ -90,6 +90,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without repeated texts: of equal ones, that with the largest doc_id stays."""
-    marked = mark_duplicates(docs.withColumn("_digest", text_digest(F.col("text"))), "_digest", "doc_id")
-    return marked.where("kept").select(*docs.columns)
+    """The documents without repeated texts: of equal ones, that with the largest doc_id stays.
+
+    Other columns may have any names.  An empty table stays empty.
+    """
+    rows = docs.select("doc_id", text_digest(F.col("text")).alias("_digest"), F.struct(*docs.columns).alias("_document"))
+    return mark_duplicates(rows, "_digest", "doc_id").where("kept").select("_document.*")

@@ -90,8 +90,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The mixed documents themselves, each repeated as often as the mix takes it."""
+    """The mixed documents themselves, each repeated as often as the mix takes it.
+
+    Other columns may have any names.  An empty table gives an empty mix.
+    """
     sizes = materialize(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     mixture = plan_mixture(spark, sizes, (3, 1, 2), 1.5, 2).select("source", "passes", "last")
-    copies = with_copies(docs, mixture).where("copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("_document"))
+    copies = with_copies(rows, mixture).where("copies > 0")
+    return copies.select("_document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_document.*")

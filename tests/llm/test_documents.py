@@ -80,7 +80,16 @@ def test_exact_duplicates(spark, folder, texts):
 
 def test_one_of_equal_rows_stays(spark):
     docs = spark.createDataFrame([(1, "A b", "x"), (1, "a b", "x"), (1, "a b", "x"), (None, "a b", "y"), (2, None, "x")], "doc_id long, text string, kept string")
-    assert sorted(r.doc_id for r in exact_duplicates.drop_exact_duplicates(docs.withColumnRenamed("kept", "lang")).collect()) == [1, 2]
+    found = exact_duplicates.drop_exact_duplicates(docs)
+    assert found.columns == docs.columns and sorted((r.doc_id, r.kept) for r in found.collect()) == [(1, "x"), (2, "x")]
+
+
+def test_own_columns_pass_through_the_mix(spark):
+    rows = [(k, "some words here", "ab"[k % 2], -k, "x", 7, None) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, last int, passes string, copies int, group_size int")
+    found = mixture.mix_documents(spark, docs)
+    assert found.columns == docs.columns and {tuple(r) for r in found.collect()} <= set(rows)
+    assert found.count() > 40
 
 
 def test_shards_are_balanced_and_gapless(spark, folder, texts):
