@@ -10,10 +10,10 @@ others are joined by shuffling.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,15 @@ from regionspark.store import materialize
 
 from .hash_table import HashTable
 from .quality import held_out
-from .words import Words, pieces, split_words
+from .text import WORD
+from .words import ByteHashes, Words, pieces, split_words, text_buffers
 
 #: Lengths of character n-grams, tried in this order; 0 stands for whole words.
 LENGTHS = (5, 4, 3, 2, 1)
-#: Entries of each length in the table that every task holds, the most frequent ones.
-MOST_ENTRIES = 1 << 17
+#: The most entries of each length in the table that every task holds, the most frequent ones.
+MOST_ENTRIES = 1 << 18
+#: Bytes of different words whose n-grams are counted together.
+COUNTED_BYTES = 1 << 22
 #: The most that one word can speak for a language, so that a quoted passage doesn't outweigh a whole text.
 MOST_EVIDENCE = 6.0
 UNKNOWN = "und"
@@ -71,65 +74,111 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and their n-grams by hash, with how often they occur, from counted words."""
-    for batch in batches:
-        langs, times = np.array(batch["lang"].to_pylist(), object), batch["times"].to_numpy()
-        for row, end, data, bounds in pieces(batch["word"]):
+def _count_grams(batches: Iterator[pa.RecordBatch], langs: int) -> Iterator[pa.RecordBatch]:
+    """n-grams by hash, with how often they occur in each language, from counted words."""
+
+    def count(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        times = np.stack([table[f"_{k}"].to_numpy() for k in range(langs)])
+        for row, end, data, bounds in pieces(table["word"], COUNTED_BYTES):
             words = split_words(data, bounds, lower=False)
-            for lang in set(langs[row:end]):
-                own = np.flatnonzero(langs[row:end] == lang)
-                for n in (0, *LENGTHS):
-                    grams, of = (words.hashes[own], np.arange(len(own))) if n == 0 else _grams(words, own, n)
-                    keys, place = np.unique(grams, return_inverse=True)
-                    sums = np.bincount(place, times[row:end][own][of], len(keys)).astype(np.int64)
-                    columns = [pa.array([lang] * len(keys), pa.string()), pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), pa.array(sums)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "n", "gram", "times"])
+            for n in LENGTHS:
+                grams, of = _grams(words, np.arange(end - row), n)
+                keys, place = np.unique(grams, return_inverse=True)
+                sums = [np.bincount(place, own[row:end][of], len(keys)).astype(np.int64) for own in times]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), n, np.int32)), pa.array(keys.view(np.int64)), *map(pa.array, sums)], ["n", "gram", *_names(langs)]
+                )
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch["word"].nbytes
+        if size > COUNTED_BYTES:
+            yield from count(held)
+            held, size = [], 0
+    if held:
+        yield from count(held)
 
 
-class Model:
-    """Log frequencies of words and n-grams; the most frequent ones are in tables, found by hash.
+def _names(langs: int) -> list[str]:
+    """Names of the columns that hold the counts of each language."""
+    return [f"_{k}" for k in range(langs)]
 
-    ``totals`` has for each length the sum of all counts in each language and
-    the number of different entries, those outside the tables included.
-    """
 
-    def __init__(self, langs: list[str], totals: dict[int, tuple[np.ndarray, int]], rows: dict[int, tuple[np.ndarray, np.ndarray]]):
-        self.langs, self.totals = langs, totals
-        self.tables = {n: (HashTable(grams), self.logs(n, counts)) for n, (grams, counts) in rows.items()}
+@dataclass
+class Table:
+    """The most frequent entries of one length, found by hash, and what each says for each language."""
 
-    def logs(self, n: int, counts: np.ndarray) -> np.ndarray:
-        """What entries of length n with these counts say for each language."""
-        total, distinct = self.totals[n]
-        logs = np.log((counts + 0.5) / (total + 0.5 * distinct))
-        return np.maximum(logs, logs.max(axis=1, keepdims=True) - MOST_EVIDENCE).astype(np.float32)
+    place: HashTable
+    logs: np.ndarray
 
-    def sums(self, n: int, rows: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    def sums(self, rows: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
         """The logs of the table's ``rows``, summed by ``of``."""
-        logs = self.tables[n][1]
-        return np.stack([np.bincount(of, logs[rows, k], size) for k in range(len(self.langs))], axis=1)
+        return np.stack([np.bincount(of, own[rows], size) for own in self.logs.T], axis=1)
 
 
-def train(spark: SparkSession, docs: DataFrame) -> tuple[Model, DataFrame] | None:
-    """Count words and n-grams of all texts with a language: the model and all counts; None if there are none."""
+@dataclass
+class Model:
+    """Counts of all words and n-grams in each language, and tables of the most frequent ones.
+
+    ``words`` and ``grams`` hold the complete counts, in one column for each
+    language; ``sums`` has for each length the sum of every language's counts,
+    each entry counted half a time more.
+    """
+
+    langs: list[str]
+    words: DataFrame
+    grams: DataFrame
+    sums: dict[int, list[float]]
+    tables: dict[int, Table]
+
+    def logs(self, n: Column) -> list[Column]:
+        """What a row's counts say for each language, as entries of length ``n``."""
+        own = []
+        for k, name in enumerate(_names(len(self.langs))):
+            total = F.array(*[F.lit(self.sums[x][k] if x in self.sums else 1.0) for x in range(max(LENGTHS) + 1)])[n]
+            own.append(F.log((F.col(name) + 0.5) / total))
+        least = F.array_max(F.array(*own)) - MOST_EVIDENCE
+        return [F.when(x < least, least).otherwise(x) for x in own]
+
+
+def _most_frequent(counts: DataFrame, langs: int) -> pa.Table:
+    """Up to ``MOST_ENTRIES`` rows of the highest counts, the highest first; rows of about the same count are in or out together."""
+    total = sum(F.col(x) for x in _names(langs))
+    level = F.floor(F.log2(total) * 16)
+    at_level = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    fits = np.cumsum([r["count"] for r in at_level]) <= MOST_ENTRIES
+    least = at_level[int(fits.sum()) - 1].level if fits.any() else None
+    return counts.withColumn("_all", total).where(level >= F.lit(least)).toArrow().sort_by([("_all", "descending"), (counts.columns[0], "ascending")])
+
+
+def train(spark: SparkSession, docs: DataFrame) -> Model | None:
+    """Count words and n-grams of all texts with a language; None if there are no words."""
     texts = docs.where("text is not null and lang is not null").select("lang", "text")
-    words = texts.mapInArrow(_count_words, "lang string, word string, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
-    counted = words.mapInArrow(_count_grams, "lang string, n int, gram long, times long")
-    counts = materialize(spark, counted.groupBy("n", "gram", "lang").agg(F.sum("times").alias("times")), "grams")
-    by_lang = {(r.n, r.lang): r.times for r in counts.groupBy("n", "lang").agg(F.sum("times").alias("times")).collect()}
-    langs = sorted({lang for _, lang in by_lang})
+    langs = sorted(r.lang for r in texts.where(F.col("text").rlike(WORD)).select("lang").distinct().collect())
     if not langs:
         return None
-    distinct = dict(counts.select("n", "gram").distinct().groupBy("n").count().collect())
-    totals = {n: (np.array([by_lang.get((n, x), 0) for x in langs]), k) for n, k in distinct.items()}
-    columns = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("times"))), F.lit(0)).alias(f"_{k}") for k, x in enumerate(langs)]
-    rows = {}
-    for n in totals:
-        grams = counts.where(F.col("n") == n).groupBy("gram").agg(F.sum("times").alias("_all"), *columns)
-        top = grams.orderBy(F.desc("_all"), "gram").limit(MOST_ENTRIES).drop("_all").toArrow()
-        found = [c.to_numpy() for c in top.columns]
-        rows[n] = found[0].astype(np.int64).view(np.uint64), np.stack(found[1:], axis=1)
-    return Model(langs, totals, rows), counts
+    names = _names(len(langs))
+    by_lang = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("times"))), F.lit(0)).alias(name) for x, name in zip(langs, names)]
+    words = materialize(spark, texts.mapInArrow(_count_words, "lang string, word string, times long").groupBy("word").agg(*by_lang), "words")
+    kinds = ", ".join(["n int", "gram long", *[f"{x} long" for x in names]])
+    grams = words.mapInArrow(lambda b: _count_grams(b, len(langs)), kinds).groupBy("n", "gram").agg(*[F.sum(x).alias(x) for x in names])
+    grams = materialize(spark, grams, "grams")
+
+    sums, tables = {}, {}
+    sizes = [F.count("*").alias("distinct"), *[F.sum(x).alias(x) for x in names]]
+    for r in [*words.select(F.lit(0).alias("n"), *names).groupBy("n").agg(*sizes).collect(), *grams.groupBy("n").agg(*sizes).collect()]:
+        sums[r.n] = [r[x] + 0.5 * r.distinct for x in names]
+        found = _most_frequent(words if r.n == 0 else grams.where(F.col("n") == r.n).drop("n"), len(langs))
+        if r.n == 0:
+            data, bounds = text_buffers(found["word"])
+            keys = ByteHashes(data).of(bounds[:-1], bounds[1:])
+        else:
+            keys = found["gram"].to_numpy().astype(np.int64).view(np.uint64)
+        logs = np.log((np.stack([found[x].to_numpy() for x in names], axis=1) + 0.5) / np.array(sums[r.n]))
+        tables[r.n] = Table(HashTable(keys), np.maximum(logs, logs.max(axis=1, keepdims=True) - MOST_EVIDENCE))
+    return Model(langs, words, grams, sums, tables)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -137,104 +186,81 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), pa.array(values.ravel().astype(np.float64)))
 
 
-def _score_known(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _score_known(batches: Iterator[pa.RecordBatch], table: Table) -> Iterator[pa.RecordBatch]:
     """Each text's sums over the words in the table, and its other words with how often they occur."""
     row_id = TaskContext.get().partitionId() << 33
     for batch in batches:
         for row, end, data, bounds in pieces(batch["text"]):
             words = split_words(data, bounds)
-            text, found = words.text_of_word(), model.tables[0][0].find(words.hashes)
+            text, found = words.text_of_word(), table.place.find(words.hashes)
             inside, left = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
             left = left[np.lexsort((words.hashes[left], text[left]))]
             new = np.ones(len(left), bool)
             new[1:] = (words.hashes[left][1:] != words.hashes[left][:-1]) | (text[left][1:] != text[left][:-1])
             first = np.flatnonzero(new)
-            others = [pa.array(words.hashes[left[first]].view(np.int64)), words.strings(left[first]).cast(pa.string()), pa.array(np.diff(np.append(first, len(left))))]
+            others = [words.strings(left[first]).cast(pa.string()), pa.array(np.diff(np.append(first, len(left))))]
             ends = np.searchsorted(text[left[first]], np.arange(end - row + 1)).astype(np.int32)
             columns = [
                 pa.array(np.arange(row_id, row_id + end - row)), batch["doc_id"].slice(row, end - row), batch["lettered"].slice(row, end - row),
-                _lists(model.sums(0, found[inside], text[inside], end - row)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(others, ["word", "letters", "times"])),
+                _lists(table.sums(found[inside], text[inside], end - row)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(others, ["word", "times"])),
             ]
             row_id += end - row
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "lettered", "sums", "others"])
 
 
-def _look_up(counts: DataFrame, wanted: DataFrame, model: Model) -> DataFrame:
-    """n, gram and logs of the wanted entries that occur in the training texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs = pa.array(model.langs, pa.string())
-        for batch in batches:
-            n, found = batch["n"].to_numpy(), batch["found"].flatten()
-            row = np.repeat(np.arange(len(n)), pc.list_value_length(batch["found"]).to_numpy())
-            times, logs = np.zeros((len(n), len(langs))), np.zeros((len(n), len(langs)))
-            times[row, pc.index_in(found.field("lang"), langs).to_numpy()] = found.field("times").to_numpy()
-            for x in np.unique(n):
-                logs[n == x] = model.logs(int(x), times[n == x])
-            yield pa.RecordBatch.from_arrays([batch["n"], batch["gram"], _lists(logs)], ["n", "gram", "logs"])
-
-    found = counts.join(wanted, ["n", "gram"]).groupBy("n", "gram").agg(F.collect_list(F.struct("lang", "times")).alias("found"))
-    return found.mapInArrow(run, "n int, gram long, logs array<double>")
-
-
-def _split_unseen(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _split_unseen(batches: Iterator[pa.RecordBatch], tables: dict[int, Table]) -> Iterator[pa.RecordBatch]:
     """N-grams of unseen words, from the longest down to the first length of which one is in the table.
 
     Those in the table come as one row with their summed logs, each other one by its hash.
     """
     for batch in batches:
-        for row, end, data, bounds in pieces(batch["letters"]):
-            words, keys = split_words(data, bounds, lower=False), batch["word"].to_numpy()[row:end]
+        for row, end, data, bounds in pieces(batch["word"]):
+            words, keys = split_words(data, bounds, lower=False), batch["key"].to_numpy()[row:end]
             left = np.arange(end - row)
             for n in LENGTHS:
-                if n not in model.tables or not len(left):
+                if n not in tables or not len(left):
                     continue
                 grams, of = _grams(words, left, n)
-                found = model.tables[n][0].find(grams)
+                found = tables[n].place.find(grams)
                 inside = found >= 0
                 hits = np.bincount(of[inside], minlength=len(left))
                 hit = np.flatnonzero(hits)
-                sums = model.sums(n, found[inside], of[inside], len(left))[hit]
+                sums = tables[n].sums(found[inside], of[inside], len(left))[hit]
                 pairs, times = np.unique(np.stack([of[~inside].astype(np.uint64), grams[~inside]]), axis=1, return_counts=True)
                 for own, gram, count, logs in (
                     (hit, pa.nulls(len(hit), pa.int64()), hits[hit], _lists(sums)),
                     (pairs[0].astype(np.int64), pa.array(pairs[1].view(np.int64)), times, pa.nulls(len(times), pa.list_(pa.float64()))),
                 ):
                     columns = [pa.array(keys[left[own]]), pa.array(np.full(len(own), n, np.int32)), gram, pa.array(count.astype(np.int64)), logs]
-                    yield pa.RecordBatch.from_arrays(columns, ["word", "n", "gram", "times", "logs"])
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "n", "gram", "times", "logs"])
                 left = left[hits == 0]
 
 
-def _other_words(spark: SparkSession, words: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """word and logs of words outside the table, by the complete counts; words without any known part are left out."""
-
-    def summed(logs: Column, times: Column) -> Column:
-        return F.array(*[F.sum(logs[k] * times) for k in range(len(model.langs))])
+def _unseen_words(spark: SparkSession, words: DataFrame, model: Model) -> DataFrame:
+    """key and ``logs`` of words (key, word) that no training text has; those without any known part are left out."""
+    tables = {n: table for n, table in model.tables.items() if n}
+    parts = words.groupBy("key").agg(F.min("word").alias("word"))
+    parts = materialize(spark, parts.mapInArrow(lambda b: _split_unseen(b, tables), "key long, n int, gram long, times long, logs array<double>"), "parts")
+    rare = parts.where("gram is not null").drop("logs").join(model.grams, ["n", "gram"])
+    rare = rare.select("key", "n", "times", F.transform(F.array(*model.logs(F.col("n"))), lambda x: x * F.col("times")).alias("logs"))
+    sums = F.array(*[F.sum(F.col("logs")[k]) for k in range(len(model.langs))])
+    lengths = parts.where("gram is null").select("key", "n", "times", "logs").union(rare).groupBy("key", "n").agg(F.sum("times").alias("hits"), sums.alias("sums"))
+    longest = lengths.groupBy("key").agg(F.max(F.struct("n", "hits", "sums")).alias("_best"))
+    return longest.select("key", F.transform("_best.sums", lambda x: x / F.col("_best.hits")).alias("logs"))
 
-    words = materialize(spark, words.groupBy("word").agg(F.min("letters").alias("letters")), "words")
-    seen = _look_up(counts, words.select(F.lit(0).alias("n"), F.col("word").alias("gram")), model)
-    seen = materialize(spark, seen.select(F.col("gram").alias("word"), "logs"), "seen")
-    parts = words.join(seen, "word", "left_anti").mapInArrow(lambda b: _split_unseen(b, model), "word long, n int, gram long, times long, logs array<double>")
-    parts = materialize(spark, parts, "parts")
-    rare = parts.where("gram is not null").drop("logs")
-    rare = rare.join(_look_up(counts, rare.select("n", "gram").distinct(), model), ["n", "gram"])
-    both = parts.where("gram is null").select("word", "n", "times", "logs", F.lit(1).alias("_each")).union(rare.select("word", "n", "times", "logs", "times"))
-    lengths = both.groupBy("word", "n").agg(F.sum("times").alias("hits"), summed(F.col("logs"), F.col("_each")).alias("sums"))
-    longest = lengths.groupBy("word").agg(F.max(F.struct("n", "hits", "sums")).alias("_best"))
-    return seen.union(longest.select("word", F.transform("_best.sums", lambda x: x / F.col("_best.hits"))))
 
-
-def identify(spark: SparkSession, docs: DataFrame, trained: tuple[Model, DataFrame] | None) -> DataFrame:
+def identify(spark: SparkSession, docs: DataFrame, model: Model | None) -> DataFrame:
     """doc_id, ``lang_pred`` and ``score``, its share of the likelihood, for documents with a ``text``.
 
-    Texts that are null or hold no letter get ``und`` and 0.
+    Every row is judged by itself, so a null or repeated doc_id does no harm,
+    and other columns are not read.  Texts that are null or hold no letter get
+    ``und`` and 0, as do all texts without a model.  An empty table gives no rows.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if trained is None:
+    if model is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    model, counts = trained
-    langs = np.array(model.langs, object)
+    langs, table = np.array(model.langs, object), model.tables[0]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,15 +270,24 @@ def identify(spark: SparkSession, docs: DataFrame, trained: tuple[Model, DataFra
             found = np.where(known, langs[totals.argmax(axis=1)], UNKNOWN)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(np.where(known, share, 0.0))], ["doc_id", "lang_pred", "score"])
 
-    kinds = "row long, doc_id long, lettered boolean, sums array<double>, others array<struct<word: long, letters: string, times: long>>"
-    scored = docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(lambda b: _score_known(b, model), kinds)
+    def summed(logs: list[Column]) -> Column:
+        return F.array(*[F.sum(x * F.col("times")) for x in logs])
+
+    kinds = "row long, doc_id long, lettered boolean, sums array<double>, others array<struct<word: string, times: long>>"
+    scored = docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(lambda b: _score_known(b, table), kinds)
     scored = materialize(spark, scored, "scored")
-    others = scored.select("row", F.explode("others").alias("_other")).select("row", "_other.*")
-    logs = _other_words(spark, others.select("word", "letters"), model, counts)
-    added = [F.sum(F.col("logs")[k] * F.col("times")) for k in range(len(langs))]
-    added = others.select("row", "word", "times").join(logs, "word").groupBy("row").agg(F.array(*added).alias("_added"))
-    totals = F.when(F.col("_added").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "_added", lambda x, y: x + y))
-    return scored.drop("others").join(added, "row", "left").select("doc_id", "lettered", totals.alias("totals")).mapInArrow(choose, "doc_id long, lang_pred string, score double")
+    # Only words that no training text has keep their letters from here on.
+    names = _names(len(langs))
+    others = scored.select("row", F.inline("others")).join(model.words, "word", "left")
+    others = materialize(spark, others.select("row", "times", F.when(F.col("_0").isNull(), F.col("word")).alias("word"), *names), "others")
+    # Counts are smaller than their logarithms, so they are shuffled first.
+    seen = others.where("word is null").select("row", "times", *names).repartition("row").groupBy("row").agg(summed(model.logs(F.lit(0))).alias("_seen"))
+    unseen = others.where("word is not null").select("row", "times", F.xxhash64("word").alias("key"), "word")
+    logs = _unseen_words(spark, unseen.select("key", "word"), model)
+    unseen = unseen.drop("word").join(logs, "key").groupBy("row").agg(summed([F.col("logs")[k] for k in range(len(langs))]).alias("_unseen"))
+    totals = F.array(*[F.col("sums")[k] + F.coalesce(F.col("_seen")[k], F.lit(0.0)) + F.coalesce(F.col("_unseen")[k], F.lit(0.0)) for k in range(len(langs))])
+    scored = scored.drop("others").join(seen, "row", "left").join(unseen, "row", "left")
+    return scored.select("doc_id", "lettered", totals.alias("totals")).mapInArrow(choose, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
