@@ -1,6 +1,6 @@
 """Positions in texts that equal passages share.
 
-Every window of ``length`` bytes is represented by the ``GRAM``-byte string in
+Every window of ``length`` bytes is represented by the ``gram``-byte string in
 it with the smallest hash, the first of equals.  Equal windows have the same
 representative at the same place, so only windows whose anchors hold equal
 strings need comparing.  Neighbouring windows mostly share their anchor.
@@ -14,8 +14,6 @@ import numpy as np
 
 from .words import ByteHashes
 
-GRAM = 32
-
 
 @dataclass
 class Anchors:
@@ -39,15 +37,15 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: n - width + 1], onward[width - 1 : n])
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, hashes: ByteHashes) -> Anchors:
+def find_anchors(data: np.ndarray, bounds: np.ndarray, length: int, gram: int, hashes: ByteHashes) -> Anchors:
     """Anchors of all windows that lie within one text; ``bounds`` are the texts' ends in ``data``."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return Anchors(none, none, np.zeros(0, np.uint64), none, none)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = hashes.of(at, at + GRAM)
+    at = np.arange(len(data) - gram + 1)
+    grams = hashes.of(at, at + gram)
     packed = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    chosen = (sliding_minimum(packed, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    chosen = (sliding_minimum(packed, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.searchsorted(bounds, np.arange(len(chosen)), "right") - 1
     valid = np.arange(len(chosen)) + length <= bounds[text + 1]
     starts = np.flatnonzero(valid)

@@ -6,14 +6,16 @@
 2. Contexts that occur more than once are repeated as a whole.
 3. Different contexts of one anchor string may still share windows: one copy of
    each goes to the task of that string, where a suffix array finds them.
-   The contexts of a very common string are dealt out to several tasks, which
-   also return the different windows that they hold, to be matched by hash.
-4. The spans found are joined to their documents and removed.
+4. A very common string, such as a license line, has too many contexts for one
+   task.  They are split by longer anchor strings, which such a line is too short
+   to fill, and go through steps 2 to 4 again.
+5. The spans found are joined to their documents and removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,55 +33,71 @@ LENGTH = 400
 MOST_BROADCAST = 500_000
 #: Bytes of contexts whose suffixes are sorted together.
 SORTED_BYTES = 1 << 20
-#: Different contexts of one anchor string whose suffixes are sorted together; more are dealt out in groups of about this number.
+#: Bytes of the first anchor strings.
+GRAM = 32
+#: Different contexts of one anchor string whose suffixes are sorted together; more are split by longer strings.
 MOST_CONTEXTS = 512
 
 
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """gram, context (both hashed), doc_id, and the first and last window start of every anchor."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``row``, which tells apart all rows but equal ones."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+
+
+def _anchors(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """group and context (both hashed), row, and the first and last window start of every anchor.
+
+    ``texts`` are parts of documents: group, row, first (the place in the
+    document) and bytes.  Anchors of different groups stay apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for row, end, data, bounds in pieces(batch["text"]):
+            groups, rows, places = (batch[x].to_numpy() for x in ("group", "row", "first"))
+            for row, end, data, bounds in pieces(batch["bytes"]):
                 hashes = ByteHashes(data)
-                found = find_anchors(data, bounds, length, hashes)
+                found = find_anchors(data, bounds, length, gram, hashes)
+                of = found.text + row
+                group = mix(found.gram ^ groups[of].view(np.uint64))
                 context = mix(hashes.of(found.first, found.last + length) + (found.position - found.first).astype(np.uint64))
-                start = bounds[found.text]
-                columns = [found.gram.view(np.int64), context.view(np.int64), ids[row:end][found.text], found.first - start, found.last - start]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "context", "doc_id", "first", "last"])
+                moved = places[of] - bounds[found.text]
+                columns = [group.view(np.int64), context.view(np.int64), rows[of], found.first + moved, found.last + moved]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group", "context", "row", "first", "last"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "gram long, context long, doc_id long, first long, last long")
+    return texts.mapInArrow(run, "group long, context long, row long, first long, last long")
 
 
-def _grouped(contexts: DataFrame) -> DataFrame:
-    """Contexts whose anchor string has others, with the ``group`` to sort them in, and whether the string has several groups (``dealt``)."""
-    several = contexts.groupBy("gram").agg(F.count("*").alias("_different")).where("_different > 1")
-    dealt = F.col("_different") > MOST_CONTEXTS
-    portion = F.pmod(F.col("context"), F.ceil(F.col("_different") / MOST_CONTEXTS))
-    group = F.when(dealt, F.xxhash64("gram", portion)).otherwise(F.col("gram"))
-    return contexts.join(several, "gram").select("one", group.alias("group"), dealt.alias("dealt"))
+def _related(contexts: DataFrame) -> DataFrame:
+    """One copy of each context whose anchor string has others, and whether they are too many to sort together (``common``)."""
+    several = contexts.groupBy("group").agg(F.count("*").alias("_different")).where("_different > 1")
+    return contexts.join(several, "group").select("group", "one.*", (F.col("_different") > MOST_CONTEXTS).alias("common"))
 
 
-def _by_document(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+def _by_row(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     few = rows.count() <= MOST_BROADCAST
-    return docs.select("doc_id", "text").join(F.broadcast(rows) if few else rows, "doc_id", how)
+    return _keyed(docs).join(F.broadcast(rows) if few else rows, "row", how)
 
 
-def _cut_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted contexts, a few megabytes at a time."""
-    kinds = pa.schema([("group", pa.int64()), ("dealt", pa.bool_()), ("doc_id", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())])
-    rows: list[tuple] = []
-    for batch in batches:
-        for text, doc_id, parts in zip(batch["text"], batch["doc_id"].to_pylist(), batch["parts"]):
-            data = memoryview(text.as_buffer())
-            for part in parts.as_py():
-                rows.append((part["group"], part["dealt"], doc_id, part["first"], bytes(data[part["first"] : part["last"] + length])))
-            if len(rows) > 4096:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
-                rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
+def _cut_contexts(spark: SparkSession, docs: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
+    """The contexts with their bytes."""
+    kinds = pa.schema([("group", pa.int64()), ("row", pa.int64()), ("first", pa.int64()), ("bytes", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for text, row, parts in zip(batch["text"], batch["row"].to_pylist(), batch["parts"]):
+                data = memoryview(text.as_buffer())
+                for part in parts.as_py():
+                    rows.append((part["group"], row, part["first"], bytes(data[part["first"] : part["last"] + length])))
+                if len(rows) > 4096:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)], schema=kinds)
+
+    parts = contexts.groupBy("row").agg(F.collect_list(F.struct("group", "first", "last")).alias("parts"))
+    parts = materialize(spark, parts, "parts")
+    return _by_row(docs, parts, "inner").select("row", "text", "parts").mapInArrow(run, "group long, row long, first long, bytes binary")
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +107,11 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of the contexts, which arrive in the order of their groups.
-
-    Of dealt contexts also every different window once, as a span with its hash in ``window``.
-    """
-    kinds = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("window", pa.int64())])
+    """Repeated spans of the contexts, which arrive in the order of their groups."""
 
-    def find(held: pa.Table) -> Iterator[pa.RecordBatch]:
+    def find(held: pa.Table) -> pa.RecordBatch:
         data, bounds = text_buffers(held["bytes"])
-        size = np.diff(bounds)
-        wanted = size - length + 1
+        wanted = np.diff(bounds) - length + 1
         flags = repeated_strings(data, bounds, wanted, length)
         # One place between texts keeps their runs apart.
         spaced = np.zeros(len(flags) + held.num_rows, bool)
@@ -107,16 +120,8 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         text_start = np.cumsum(wanted + 1) - wanted - 1
         text = np.searchsorted(text_start, a, "right") - 1
         start = held["first"].to_numpy()[text] + a - text_start[text]
-        yield pa.RecordBatch.from_arrays([pa.array(held["doc_id"].to_numpy()[text]), pa.array(start), pa.array(start + (b - a) - 1 + length), pa.nulls(len(a), pa.int64())], schema=kinds)
-
-        dealt = np.flatnonzero(held["dealt"].to_numpy())
-        if len(dealt):
-            text = np.repeat(dealt, wanted[dealt])
-            within = np.arange(len(text)) - np.repeat(np.cumsum(wanted[dealt]) - wanted[dealt], wanted[dealt])
-            at = bounds[text] + within
-            window, one = np.unique(ByteHashes(data).of(at, at + length), return_index=True)
-            start = held["first"].to_numpy()[text[one]] + within[one]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (held["doc_id"].to_numpy()[text[one]], start, start + length, window.view(np.int64))], schema=kinds)
+        columns = [held["row"].to_numpy()[text], start, start + (b - a) - 1 + length]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "start", "end"])
 
     held, size = [], 0
     for batch in batches:
@@ -128,7 +133,7 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
                 if same < len(groups):
                     if same:
                         held.append(batch.slice(0, same))
-                    yield from find(pa.Table.from_batches(held))
+                    yield find(pa.Table.from_batches(held))
                     held, size = [], 0
                     batch, groups = batch.slice(same), groups[same:]
                     continue
@@ -137,32 +142,35 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             size += held[-1].nbytes
             batch, groups = batch.slice(part), groups[part:]
     if held:
-        yield from find(pa.Table.from_batches(held))
+        yield find(pa.Table.from_batches(held))
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id and ``spans``, the (start, end) byte ranges covered by strings of ``length`` bytes that also start elsewhere.
+    """row (see ``_keyed``) and ``spans``, the (start, end) byte ranges covered by strings of ``length`` bytes that also start elsewhere.
 
     Elsewhere can be in the same document.  Spans may overlap; documents
     without any are left out.  Null texts count as empty.
     """
-    anchors = materialize(spark, _anchors(docs, length), "anchors")
-    contexts = anchors.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
-    contexts = materialize(spark, contexts, "contexts")
-
-    twice = contexts.where("n > 1").select("gram", "context")
-    whole = anchors.join(twice, ["gram", "context"]).select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-
-    single = _grouped(contexts).select("one.doc_id", F.struct("group", "dealt", "one.first", "one.last").alias("part"))
-    parts = materialize(spark, single.groupBy("doc_id").agg(F.collect_list("part").alias("parts")), "parts")
-    cut = _by_document(docs, parts, "inner").mapInArrow(lambda b: _cut_contexts(b, length), "group long, dealt boolean, doc_id long, first long, bytes binary")
-    found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: _sort_contexts(b, length), "doc_id long, start long, end long, window long")
-    found = materialize(spark, found, "found")
-    # A window has one row for each sorted portion that holds it, so these lists stay short.
-    shared = found.where("window is not null").groupBy("window").agg(F.collect_list(F.struct("doc_id", "start", "end")).alias("_spans"))
-    shared = shared.where(F.size("_spans") > 1).select(F.inline("_spans"))
-    spans = whole.union(found.where("window is null").drop("window")).union(shared)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = _keyed(docs).select(F.lit(0).cast("long").alias("group"), "row", F.lit(0).cast("long").alias("first"), F.col("text").alias("bytes"))
+    gram, spans, related = min(GRAM, length), [], []
+    while True:
+        anchors = materialize(spark, _anchors(texts, length, gram), "anchors")
+        contexts = anchors.groupBy("group", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
+        contexts = materialize(spark, contexts, "contexts")
+        twice = contexts.where("n > 1").select("group", "context")
+        spans.append(anchors.join(twice, ["group", "context"]).select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
+        found = materialize(spark, _related(contexts), "related")
+        related.append(found.where("not common"))
+        common = found.where("common")
+        # Anchor strings as long as the windows leave nothing to compare.
+        if gram == length or common.isEmpty():
+            break
+        texts = _cut_contexts(spark, docs, common, length)
+        gram += (length - gram + 1) // 2
+
+    cut = _cut_contexts(spark, docs, reduce(DataFrame.union, related), length)
+    found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: _sort_contexts(b, length), "row long, start long, end long")
+    return reduce(DataFrame.union, spans, found).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,16 +183,18 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, end = start[order], np.maximum.accumulate(end[order])
             new = np.append(True, start[1:] > end[:-1])
             merged.append(np.stack([start[new], end[np.append(new[1:], True)]], axis=1).ravel())
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "cuts": pa.array(merged, pa.list_(pa.int64()))})
+        yield pa.RecordBatch.from_pydict({"row": batch["row"], "cuts": pa.array(merged, pa.list_(pa.int64()))})
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document's bytes without the repeated passages: doc_id, n_bytes, ``cuts`` and ``kept``.
 
-    ``cuts`` holds the starts and ends of the removed runs in turn.  Rows that
-    repeat a doc_id should be removed before.
+    ``cuts`` holds the starts and ends of the removed runs in turn.  Every row
+    of ``docs`` gives one row, also those with a null or repeated doc_id; equal
+    rows count as copies of each other.  Null texts count as empty, an empty
+    table gives no rows, and other columns are not read.
     """
-    spans = repeated_spans(spark, docs, length).mapInArrow(_merged, "doc_id long, cuts array<long>")
+    spans = repeated_spans(spark, docs, length).mapInArrow(_merged, "row long, cuts array<long>")
     spans = materialize(spark, spans, "cuts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +208,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
             columns = [batch["doc_id"], pa.array(size, pa.int64()), batch["cuts"], pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "cuts", "kept"])
 
-    return _by_document(docs, spans, "left").select("doc_id", "text", "cuts").mapInArrow(run, "doc_id long, n_bytes long, cuts array<long>, kept binary")
+    return _by_row(docs, spans, "left").select("doc_id", "text", "cuts").mapInArrow(run, "doc_id long, n_bytes long, cuts array<long>, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

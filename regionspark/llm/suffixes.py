@@ -98,8 +98,7 @@ def repeated_strings(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, l
     np.add.at(edges, reach + 1, -1)
     used = np.cumsum(edges[:-1]) > 0
 
-    hashes = ByteHashes(symbols)
-    text = _Comparer(symbols, ends, hashes)
+    text = _Comparer(symbols, ends, ByteHashes(symbols))
     direct = _sort_directly(np.flatnonzero(smaller & used), text)
     direct = np.split(direct, np.searchsorted(symbols[direct], np.arange(1, 257)))
     follows = used & ~smaller
@@ -128,8 +127,7 @@ def repeated_strings(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, l
     target[places] = True
     order = np.concatenate(ordered)
     order = order[target[order]]
-    strings = hashes.of(order, order + length)
-    same = strings[1:] == strings[:-1]
+    same = text.common(order[:-1], order[1:], np.full(max(len(order) - 1, 0), length)) == length
     repeated = np.zeros(len(symbols), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True

@@ -191,19 +191,38 @@ def test_repeated_passages(spark, folder, texts):
         assert tuple(found[k]) == (k, len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
 
 
-def test_contexts_of_a_common_line_are_dealt_out(spark, monkeypatch):
+@pytest.mark.parametrize("common", [60, 250, 390])
+def test_contexts_of_a_common_line_are_split(spark, monkeypatch, common):
     rng = np.random.default_rng(8)
-    line, noise = "All rights reserved. " * 3, lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    line = ("All rights reserved. " * 30)[:common]
     shared = noise(190) + line + noise(190)
     texts = [noise(500) + (shared if k % 20 == 3 else line) + noise(500) for k in range(120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(repeated_passages, "MOST_CONTEXTS", 8)
-    contexts = spark.createDataFrame([(1, hash((k, "x")), (k, 0, 0)) for k in range(800)], "gram long, context long, one struct<doc_id: long, first: long, last: long>")
-    assert max(r["count"] for r in repeated_passages._grouped(contexts).groupBy("group").count().collect()) < 40
+    sorted_groups, cut = [], repeated_passages._cut_contexts
+
+    def watched(spark, docs, contexts, length):
+        sorted_groups[:] = [r["count"] for r in contexts.groupBy("group").count().collect()]
+        return cut(spark, docs, contexts, length)
+
+    monkeypatch.setattr(repeated_passages, "_cut_contexts", watched)
     count = Counter(t[s : s + 400] for t in texts for s in range(len(t) - 399))
-    found = {r.doc_id: {s for a, b in r.spans for s in range(a, b - 399)} for r in repeated_passages.repeated_spans(spark, docs).collect()}
+    spans = repeated_passages.repeated_spans(spark, docs).join(repeated_passages._keyed(docs), "row")
+    found = {r.doc_id: {s for a, b in r.spans for s in range(a, b - 399)} for r in spans.collect()}
     assert found == {k: own for k, t in enumerate(texts) if (own := {s for s in range(len(t) - 399) if count[t[s : s + 400]] > 1})}
-    assert len(found) == 6
+    assert len(found) == 6 and max(sorted_groups, default=0) <= 8
+
+
+def test_passages_with_repeated_or_missing_ids(spark):
+    rng = np.random.default_rng(9)
+    noise = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage = noise(450)
+    long = noise(3_000_000)
+    rows = [(1, noise(90) + passage), (1, "short text"), (None, passage + noise(70)), (None, None), (2, long), (3, long[2_000_000:2_000_500])]
+    docs = spark.createDataFrame([(*r, "x", 5) for r in rows], "doc_id long, text string, row string, first int")
+    found = sorted((r.doc_id or 0, r.n_bytes, r.cuts or []) for r in repeated_passages.remove_repeated_passages(spark, docs).collect())
+    assert found == [(0, 0, []), (0, 520, [0, 450]), (1, 10, []), (1, 540, [90, 540]), (2, 3_000_000, [2_000_000, 2_000_500]), (3, 500, [0, 500])]
 
 
 def test_likelihoods(spark, folder, texts):
