@@ -166,7 +166,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -
         if gram == length or common.isEmpty():
             break
         texts = _cut_contexts(spark, docs, common, length)
-        gram += (length - gram + 1) // 2
+        gram += -(-3 * (length - gram) // 4)
 
     cut = _cut_contexts(spark, docs, reduce(DataFrame.union, related), length)
     found = cut.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: _sort_contexts(b, length), "row long, start long, end long")
