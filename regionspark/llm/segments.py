@@ -48,15 +48,21 @@ def layout(low: int, high: int, sets: int, least: int, of: int) -> Layout:
     # Segments beyond the need cover for the empty ones that most sets of the band may have.
     empty = (differ + 1) * exp(-low / (differ + 1))
     spare = ceil(empty + 3 * sqrt(empty)) if differ >= 3 else 0
-    need = differ + 1 + spare
+
+    # To keep two sets apart, every segment must differ: by one token, or by two in a loose one.  A segment that is
+    # empty in both sets isn't indexed and needs none, so it saves two tokens at most.  One that is empty in a single
+    # set may need one token instead of two.  Each set has at most ``spare`` such segments, which saves 2 * spare
+    # tokens in all, and only spare if no segment is loose.
+    def need(loose: int) -> int:
+        return differ + 1 + spare * (2 if loose else 1)
 
     def cost(loose: int) -> float:
-        size = low / (need - loose)
-        exact = (need - 2 * loose) * (1 + sets * COMMON**size)
+        size = low / (need(loose) - loose)
+        exact = (need(loose) - 2 * loose) * (1 + sets * COMMON**size)
         return exact + loose * (size + 1) * (1 + sets * COMMON ** max(size - 1, 0))
 
-    loose = min(range(need // 2 + 1), key=cost)
-    return Layout(need - loose, loose, spare)
+    loose = min(range(need(1) // 2 + 1), key=cost)
+    return Layout(need(loose) - loose, loose, spare)
 
 
 def signatures(tokens: np.ndarray, owner: np.ndarray, sets: int, plan: Layout, band: int) -> tuple[np.ndarray, np.ndarray]:
