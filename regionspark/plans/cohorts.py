@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
+from ..operators.composition import tissue_shares
 from ..operators.levels import region_levels
 from ..operators.markers import DEFAULT_TARGET, DEFAULT_THRESHOLD, prepare, target_contrast
 from ..operators.matrix import RegionMatrix
+from ..operators.tracks import label_tracks, position_values
+from ..operators.variation import principal_components
 from ..session import scratch_path
-from ..sinks.files import write_bed, write_matrix
+from ..sinks.files import write_bed, write_matrix, write_tracks
+from ..sources.tables import broadcast_if_small
 from ..store import distinct_names, materialize
 from . import inputs, matrices, sites
 
@@ -39,13 +43,8 @@ def _prefixed(chrom: Column) -> Column:
     return F.when(chrom == "MT", "chrM").when(chrom.rlike(r"\A([1-9]|1[0-9]|2[0-2]|X|Y)\z"), F.concat(F.lit("chr"), chrom)).otherwise(chrom)
 
 
-def cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """One matrix of the new run's samples, the earlier batch's level files and the existing matrix.
-
-    A sample that several of them hold is taken from the first.  Chromosome
-    names and rate scales of the new run are brought in line with the others.
-    The wide matrix file is written too.
-    """
+def _cohort(spark: SparkSession, base: str) -> tuple[RegionMatrix, dict[str, str]]:
+    """The joined matrix of all studies, and the source of each sample."""
     keys = inputs.keys(spark, base)
     named = sites.parse_rate_sites(spark, base).withColumn("chrom", _prefixed(F.col("chrom")))
     scales = materialize(spark, sites.rate_scales(spark, base), "scales")
@@ -56,12 +55,59 @@ def cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
     for source, names in (("sites", distinct_names(run)), ("level_files", distinct_names(files)), ("matrix", old.samples)):
         for name in names:
             source_of.setdefault(name, source)
-    samples = F.broadcast(spark.createDataFrame(list(source_of.items()), "sample_name string, source string"))
+    samples = _sources(spark, source_of)
     parts = [levels.select("sample_name", *KEY, "level", F.lit(source).alias("source")) for source, levels in (("sites", run), ("level_files", files), ("matrix", old.cells()))]
     levels = parts[0].unionByName(parts[1]).unionByName(parts[2]).join(samples, ["sample_name", "source"], "left_semi")
-    m = RegionMatrix.from_levels(levels, keys, source_of).materialized("cohort-matrix")
+    return RegionMatrix.from_levels(levels, keys, source_of).materialized("cohort-matrix"), source_of
+
+
+def _sources(spark: SparkSession, source_of: dict[str, str]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame(list(source_of.items()), "sample_name string, source string"))
+
+
+def cohort_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """One matrix of the new run's samples, the earlier batch's level files and the existing matrix.
+
+    A sample that several of them hold is taken from the first.  Chromosome
+    names and rate scales of the new run are brought in line with the others.
+    The wide matrix file is written too.
+    """
+    m, source_of = _cohort(spark, base)
     write_matrix(m, f"{scratch_path(spark, 'cohort_matrix')}/matrix.tsv")
-    return m.cells().join(samples, "sample_name").select(*KEY, "sample_name", "source", "level")
+    return m.cells().join(_sources(spark, source_of), "sample_name").select(*KEY, "sample_name", "source", "level")
+
+
+def cohort_pca(spark: SparkSession, base: str) -> DataFrame:
+    """Every sample's place on the first five axes of variation of the joined cohort.
+
+    Samples that lie together by ``source`` and not by ``label`` point to a
+    difference between the runs.
+    """
+    m, source_of = _cohort(spark, base)
+    found = principal_components(m.keep_autosomes(), 5)
+    return found.join(_sources(spark, source_of), "sample_name").select("sample_name", "source", "label", "component", "score", "variance_share")
+
+
+def tissue_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """Which tissues each sample of the new run is made of, with all stored samples as profiles."""
+    m, source_of = _cohort(spark, base)
+    return tissue_shares(m.keep_autosomes(), {s for s, source in source_of.items() if source == "sites"})
+
+
+def tissue_methylomes(spark: SparkSession, base: str) -> DataFrame:
+    """One genome-wide methylation track per tissue of the new run, also written as bedGraph files.
+
+    Every sample of a tissue weighs the same, whatever its depth.  Percentages
+    are divided by 100 and chromosome names brought into one form.
+    """
+    named = sites.parse_rate_sites(spark, base).withColumn("chrom", _prefixed(F.col("chrom")))
+    values = materialize(spark, position_values(named), "position_values")
+    percent = values.groupBy("sample_name").agg((F.max("top") > 1).alias("percent"))
+    scaled = values.where("value is not null").join(broadcast_if_small(percent), "sample_name")
+    scaled = scaled.withColumn("value", F.when(F.col("percent"), F.col("value") / 100).otherwise(F.col("value")))
+    tracks = materialize(spark, label_tracks(scaled), "tracks")
+    write_tracks(tracks, f"{scratch_path(spark, 'tissue_methylomes')}/tracks")
+    return tracks
 
 
 def discover_marker_regions(spark: SparkSession, base: str, target: str = DEFAULT_TARGET, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

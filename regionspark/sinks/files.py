@@ -75,6 +75,13 @@ def write_region_levels(levels: DataFrame, path: str) -> None:
     _tsv(ordered.select("sample_name", *KEY, "level"), path, partition_by=["sample_name"], null_value="")
 
 
+def write_tracks(tracks: DataFrame, path: str) -> None:
+    """One folder of headerless bedGraph lines per label, in position order over its part files."""
+    order = ("label", "chrom", "site_start")
+    ordered = tracks.repartitionByRange(*order).sortWithinPartitions(*order)
+    _tsv(ordered.select("label", "chrom", "site_start", "site_end", "level"), path, partition_by=["label"])
+
+
 def level_manifest(spark, path: str) -> DataFrame:
     """Sample sheet of written level files: ``sample_name`` and the folder that holds all of its part files."""
     schema = "chrom string, region_start long, region_end long, level double, sample_name string"

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from regionspark.plans import heatmaps, matrices, sites, sql
+from regionspark.plans import cohorts, heatmaps, matrices, sites, sql
 
 from .compare import assert_same_rows, duck_rows
 
 
 def job(name):
-    for module in (sites, matrices, heatmaps):
+    for module in (sites, matrices, heatmaps, cohorts):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
