@@ -156,7 +156,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     ``training`` tells which documents to learn from.  ``base_score`` is the
     text's log10 probability by smoothed word frequency, ``score`` that by the
     network.  Null texts count as empty and consist of their end alone.  Rows
-    that repeat a doc_id should be removed before.
+    may repeat a doc_id or have none; each is scored by itself.  Other columns
+    are ignored, and an empty table gives an empty result.
     """
     counts, vocabulary = count_corpus(spark, docs.where(training))
     p = train(docs.where(training), vocabulary)
@@ -180,12 +181,12 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_inside", "base", "network", "others"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_inside long, base double, network double, others array<long>")
-    scored = materialize(spark, scored, "scored")
-    others = scored.select("doc_id", F.explode("others").alias("token")).join(counts, "token")
-    others = others.groupBy("doc_id").agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("times") + 1)).alias("joined"))
+    scored = materialize(spark, scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
+    others = scored.select("_row", F.explode("others").alias("token")).join(counts, "token")
+    others = others.groupBy("_row").agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("times") + 1)).alias("joined"))
     all_tokens, rare = float(np.log10(vocabulary.total + vocabulary.distinct + 1)), float(np.log10(max(vocabulary.sizes[vocabulary.rare], 1)))
     joined = F.coalesce("joined", F.lit(0.0))
-    return scored.drop("others").join(others, "doc_id", "left").select(
+    return scored.drop("others").join(others, "_row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_inside") + F.coalesce("n_joined", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),

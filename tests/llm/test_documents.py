@@ -236,6 +236,28 @@ def test_likelihoods(spark, folder, texts):
         assert r.score < 0
 
 
+def test_likelihoods_of_repeated_and_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 2)  # so that most words are joined with their counts
+    rows = [(1, "a b c d"), (1, "a b"), (1, None), (None, "b c a e"), (None, "A")]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, token int, _row string")
+    found = sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 9)) for r in language_model.score_documents(spark, docs, F.lit(True)).collect())
+    counts = Counter(w for _, t in rows for w in [*words(lowered(t or "")), None])
+    total = sum(counts.values()) + len(counts) + 1
+    want = [[*words(lowered(t or "")), None] for _, t in rows]
+    assert found == sorted((k or 0, len(own), len(own), round(sum(log10((counts[w] + 1) / total) for w in own), 9)) for (k, _), own in zip(rows, want))
+
+
+def test_quality_of_unseen_documents(spark):
+    # Made-up prose of two kinds, which share half of their words.
+    rng = np.random.default_rng(8)
+    kinds = [[f"junk{k}" for k in range(60)] + [f"both{k}" for k in range(60)], [f"good{k}" for k in range(60)] + [f"both{k}" for k in range(60)]]
+    rows = [(k, " ".join(rng.choice(kinds[k % 2], 40))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
+    unseen = quality.with_scores(docs, quality.train(docs, labels)).where("doc_id >= 300").collect()
+    assert len(unseen) == 100 and sum((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in unseen) >= 95
+
+
 def test_languages_and_quality(spark, folder, texts):
     for r in language.document_languages(spark, folder).collect():
         own = texts[r.doc_id]
