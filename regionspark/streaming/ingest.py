@@ -53,10 +53,16 @@ def _run(query, once: bool):
 def start_site_ingest(lines: DataFrame, samples: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Parse arriving lines into ``{out}/sites`` and quarantine rejects in ``{out}/rejects``."""
     classified = B.classify_rate_lines(_tagged(lines, samples))
+    # A batch is held while its two parts are written, so it carries the text of rejected lines only.
+    rejected = F.col("reason").isNotNull()
+    classified = classified.where(~F.col("_header")).select(
+        "sample_name", "line_no", "chrom", "site_start", "site_end", "rate", "reason",
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("file_path", "line")],
+    )
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        kept = df.filter(~F.col("_header") & F.col("reason").isNull()).select(
+        kept = df.filter(F.col("reason").isNull()).select(
             "sample_name", "line_no", "chrom", "site_start", "site_end", "rate"
         )
         rejects = df.filter(F.col("reason").isNotNull()).select("sample_name", "file_path", "line_no", "line", "reason")

@@ -92,3 +92,22 @@ def test_streams_read_tables_of_several_files(spark, data_dir):
     assert_same_rows(S.streaming_site_ingest(spark, work), sites.parse_rate_sites(spark, base).toPandas())
     assert_same_rows(S.streaming_dmr_levels(spark, work), sites.rate_levels(spark, base).toPandas())
     assert_same_rows(S.streaming_level_matrix(spark, work), matrices.matrix_from_level_files(spark, base).toPandas())
+
+
+def test_site_ingest_holds_the_text_of_rejected_lines_only(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    lines = [("a.bed", 1, "track name=a"), ("a.bed", 2, "chr1\t1\t2\t0.5"), ("a.bed", 3, "chr1\t1\tx\t0.5")]
+    spark.createDataFrame(lines, S.LINE_SCHEMA).write.parquet(f"{work}/lines")
+    samples = spark.createDataFrame([("a", "a.bed")], "sample_name string, bedgraph_file_path string")
+    held = []
+    frame = type(samples)
+    persist = frame.persist
+
+    def watched(df, *args):
+        held.append((set(df.columns), sorted((r.line_no, r.line) for r in df.select("line_no", "line").collect())))
+        return persist(df, *args)
+
+    monkeypatch.setattr(frame, "persist", watched)
+    S.start_site_ingest(S.line_stream(spark, f"{work}/lines"), samples, f"{work}/out", f"{work}/ckpt")
+    (columns, rows), = held
+    assert "_f" not in columns and rows == [(2, None), (3, "chr1\t1\tx\t0.5")]
