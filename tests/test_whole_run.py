@@ -150,3 +150,10 @@ def test_resubmitted_sample_replaces_its_levels(spark, study):
     got = {(r.sample_name, r.chrom, r.region_start): (r.level, r.bedgraph_file_path) for r in sites.resubmission_upsert(spark, again).collect()}
     taken = {"liver_1": "placenta_2", "placenta_1": "placenta_1"}
     assert got == {(s, c, a): (LEVELS[f][i], f"{f}.bed") for s, f in taken.items() for i, (c, a, _) in enumerate(REGIONS)}
+
+
+def test_levels_of_overlap_files_are_read_back(spark, study):
+    """The overlap files are parsed once, not again for each use of the levels."""
+    levels = sites.levels_from_overlap_files(spark, study)
+    assert levels.count() == len(LEVELS) * len(REGIONS)
+    assert not [f for f in levels.inputFiles() if "/overlaps/" in f]
