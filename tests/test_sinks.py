@@ -4,6 +4,7 @@ import csv
 import glob
 import tempfile
 
+from regionspark.store import materialize
 from regionspark.operators.matrix import RegionMatrix
 from regionspark.sinks.files import level_manifest, write_bed, write_matrix, write_region_levels
 from regionspark.sources import level_files as L
@@ -66,3 +67,9 @@ def test_matrix_and_bed_files(spark):
     write_bed(wide, f"{folder}/r.bed")
     bed = "".join(open(p).read() for p in sorted(glob.glob(f"{folder}/r.bed/part-*"))).splitlines()
     assert bed == ["chr1\t3\t4", "chr2\t1\t2"]
+
+
+def test_intermediate_tables_are_written_small(spark):
+    stored = materialize(spark, spark.range(5), "numbers")
+    assert all(f.endswith(".zstd.parquet") for f in stored.inputFiles())
+    assert sorted(r.id for r in stored.collect()) == [0, 1, 2, 3, 4]
