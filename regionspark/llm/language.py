@@ -30,7 +30,7 @@ LENGTHS = (5, 4, 3, 2, 1)
 #: The most entries of each length in the table that every task holds, the most frequent ones.
 MOST_ENTRIES = 1 << 18
 #: Bytes of different words whose n-grams are counted together.
-COUNTED_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 20
 #: The most that one word can speak for a language, so that a quoted passage doesn't outweigh a whole text.
 MOST_EVIDENCE = 6.0
 UNKNOWN = "und"

@@ -4,12 +4,14 @@ import hashlib
 import os
 import re
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -269,6 +271,19 @@ def test_languages_and_quality(spark, folder, texts):
     assert len(scores) == len(texts) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in scores)
 
 
+def test_counting_ngrams_takes_little_memory():
+    """With 4 MB of words counted together, a task took 373 MB."""
+    letters = np.random.default_rng(1).integers(97, 123, (600_000, 9), np.uint8)  # words made up for the test
+    words = pa.array(letters.view("S9").ravel().astype(str))
+    counted = pa.RecordBatch.from_arrays([words, pa.array(np.ones(len(words), np.int64))], ["word", "_0"])
+    batches = (counted.slice(k, 10_000) for k in range(0, len(words), 10_000))
+    tracemalloc.start()
+    found = sum(int(np.sum(b["_0"].to_numpy())) for b in language._count_grams(batches, 1))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == len(words) * (5 + 6 + 7 + 8 + 9) and most < 150e6
+
+
 def test_languages_do_not_depend_on_the_table_size(spark, folder, monkeypatch):
     want = by_id(language.document_languages(spark, folder))
     monkeypatch.setattr(language, "MOST_ENTRIES", 3)
